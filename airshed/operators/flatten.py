@@ -49,21 +49,19 @@ def typed_readings(documents: DataFrame, keep_position: bool = True) -> DataFram
                               F.from_json("body", RECORDS_SCHEMA).alias("doc"))
     exploded = parsed.select("id", "idx_record_ts", *LINEAGE, *carried,
                              F.posexplode("doc.records").alias("position", "r"))
-    text = {name: _field_text(F.col(f"r.{name}")) for name in RECORD_TEXT_FIELDS}
+    texts = exploded.select(
+        "id", "idx_record_ts", "position", *LINEAGE, *carried,
+        *[_field_text(F.col(f"r.{name}")).alias(name) for name in RECORD_TEXT_FIELDS])
     cols = [
         "id", "idx_record_ts",
         *([F.col("position").cast("int").alias("position")] if keep_position else []),
-        text["country"].alias("country"), text["state"].alias("state"),
-        text["city"].alias("city"), text["station"].alias("station"),
-        decimal_text(text["latitude"], COORD_TYPE).alias("latitude"),
-        decimal_text(text["longitude"], COORD_TYPE).alias("longitude"),
-        text["pollutant_id"].alias("pollutant_id"),
-        text["pollutant_max"].alias("pollutant_max"),
-        text["pollutant_min"].alias("pollutant_min"),
-        text["pollutant_avg"].alias("pollutant_avg"),
+        "country", "state", "city", "station",
+        decimal_text("latitude", COORD_TYPE).alias("latitude"),
+        decimal_text("longitude", COORD_TYPE).alias("longitude"),
+        "pollutant_id", "pollutant_max", "pollutant_min", "pollutant_avg",
         *LINEAGE, *carried,
     ]
-    return exploded.select(*cols)
+    return texts.select(*cols)
 
 
 def cleaned_readings(documents: DataFrame) -> DataFrame:

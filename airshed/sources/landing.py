@@ -54,7 +54,7 @@ def _write_documents(root: str):
         for pdf in batches:
             sizes = []
             for name, body, uploaded in zip(pdf["file_name"], pdf["body"], pdf["uploaded_at"]):
-                data = gzip.compress(body.encode("utf-8"), mtime=0)
+                data = gzip.compress(body.encode("utf-8"), compresslevel=6, mtime=0)
                 final = f"{base}/{name}"
                 folder, leaf = final.rsplit("/", 1)
                 filesystem.create_dir(folder, recursive=True)

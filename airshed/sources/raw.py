@@ -10,7 +10,7 @@ load only looks at the dates it touches; ``json_data`` is the parsed variant.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions import is_integer_text, load_id, parse_snapshot_time
@@ -26,30 +26,31 @@ RAW_COLUMNS = ("id", "idx_record_ts", "json_data", "record_count", "json_version
                "_stg_file_name", "_stg_file_load_ts", "_stg_file_md5", "_copy_data_ts")
 
 
-def header_columns(body: Column) -> dict[str, Column]:
-    """Header fields of a document text, all null-safe.
+HEADER_COLUMNS = ("idx_record_ts", "record_count", "json_version", "n_records")
+
+
+def with_header(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add the header fields of each document text and ``reject_reason``.
 
     ``idx_record_ts`` comes from the first record only; ``record_count`` is the
     declared ``total`` (number or text) when it is an integer; ``n_records`` is
-    the actual length of the ``records`` array.
+    the actual length of the ``records`` array; ``reject_reason`` is null for a
+    valid document. The text is parsed once into a column that the later
+    steps read, so each document is parsed a single time.
     """
-    doc = F.try_parse_json(body)
-    records = F.try_variant_get(doc, "$.records", "array<variant>")
-    total = F.try_variant_get(doc, "$.total", "string")
-    return {
-        "is_object": doc.isNotNull() & body.rlike(OBJECT_START),
-        "idx_record_ts": parse_snapshot_time(
-            F.try_variant_get(doc, "$.records[0].last_update", "string")),
-        "record_count": F.when(is_integer_text(total), total.try_cast("bigint")),
-        "json_version": F.try_variant_get(doc, "$.version", "string"),
-        "n_records": F.when(records.isNotNull(), F.size(records).cast("bigint")),
-    }
-
-
-def with_header(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add header columns and ``reject_reason`` (null for a valid document)."""
-    h = header_columns(F.col(body))
-    out = df.withColumns(h)
+    parsed = df.withColumn("_doc", F.try_parse_json(F.col(body)))
+    fields = parsed.withColumns({
+        "is_object": F.col("_doc").isNotNull() & F.col(body).rlike(OBJECT_START),
+        "n_records": F.array_size(
+            F.try_variant_get("_doc", "$.records", "array<variant>")).cast("bigint"),
+        "_first_update": F.try_variant_get("_doc", "$.records[0].last_update", "string"),
+        "_total": F.try_variant_get("_doc", "$.total", "string"),
+        "json_version": F.try_variant_get("_doc", "$.version", "string"),
+    })
+    typed = fields.withColumns({
+        "idx_record_ts": parse_snapshot_time("_first_update"),
+        "record_count": F.when(is_integer_text("_total"), F.col("_total").try_cast("bigint")),
+    })
     reason = (
         F.when(~F.col("is_object"), F.lit("not_json"))
         .when(F.coalesce(F.col("n_records"), F.lit(0)) == 0, F.lit("no_records"))
@@ -57,14 +58,12 @@ def with_header(df: DataFrame, body: str = "body") -> DataFrame:
         .when(F.col("record_count").isNull(), F.lit("no_total"))
         .when(F.col("json_version").isNull(), F.lit("no_version"))
     )
-    return out.withColumn("reject_reason", reason)
+    return typed.withColumn("reject_reason", reason).drop("_doc", "_first_update", "_total")
 
 
 def snapshot_header(snapshots: DataFrame) -> DataFrame:
     """Header of each fetched document: ``run_id, idx_record_ts, record_count, json_version, n_records``."""
-    h = header_columns(F.col("body"))
-    return snapshots.select("run_id", *[h[k].alias(k) for k in
-                                        ("idx_record_ts", "record_count", "json_version", "n_records")])
+    return with_header(snapshots).select("run_id", *HEADER_COLUMNS)
 
 
 def valid_snapshots(headers: DataFrame) -> DataFrame:
