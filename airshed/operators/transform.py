@@ -22,7 +22,13 @@ def pollutant_pivot(readings: DataFrame, labels: Mapping[str, str] = LABEL_TO_ME
     """
     measures = [aggregate(F.when(F.col("pollutant_id") == F.lit(label), F.col("pollutant_avg")))
                 .alias(measure) for label, measure in labels.items()]
-    wide = readings.groupBy(*WIDE_KEYS).agg(*measures)
+    # ``max`` over text runs as a sort-based aggregate. All rows of one file
+    # share the snapshot time, so sorting on the keys alone would compare long
+    # station names; a leading 64-bit hash of the same keys gives the sort a
+    # distinct fixed-width prefix. It is a function of the keys, so the groups
+    # do not change.
+    order_key = F.xxhash64(*WIDE_KEYS).alias("_group_hash")
+    wide = readings.groupBy(order_key, *WIDE_KEYS).agg(*measures).drop("_group_hash")
     ordered = [m for m in WIDE_MEASURES if m in labels.values()]
     ordered += [m for m in labels.values() if m not in ordered]
     return wide.select(*WIDE_KEYS, *ordered)
