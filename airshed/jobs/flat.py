@@ -249,7 +249,7 @@ def city_hour_lookup(spark: SparkSession, data_dir: str, city: str | None = None
                      ts: dt.datetime | None = None) -> DataFrame:
     m = FlatModel(spark, data_dir)
     if city is None or ts is None:
-        served = m.hourly.select("city", F.col("measurement_time").alias("selected_hour"))
+        served = m.star.select("city", F.col("measurement_time").alias("selected_hour"))
         pick = busiest_selection(m.requests, "city_hour", ("city", "selected_hour"), served) or {}
         city, ts = pick.get("city", ""), pick.get("selected_hour", dt.datetime(1970, 1, 1))
     return serving.city_hour_lookup(m.hourly, city, ts)

@@ -26,9 +26,13 @@ CITY_DAY_KEY = ("measurement_date", *PLACE)
 
 
 def load_landed(spark: SparkSession, layers: Layers, texts: DataFrame,
-                on_error: str = "quarantine") -> list:
-    """Load landed document texts into the raw table; returns the dates that got new rows."""
-    scanned = with_lineage(texts, landing_log(spark, layers.landing),
+                on_error: str = "quarantine", days=None) -> list:
+    """Load landed document texts into the raw table; returns the dates that got new rows.
+
+    ``days`` names the landing folders the texts come from, which prunes the
+    landing log read for their upload times.
+    """
+    scanned = with_lineage(texts, landing_log(spark, layers.landing, days),
                            load_ts=datetime.now(timezone.utc))
     return raw_snapshot_load(spark, scanned, layers.raw, on_error, layers.quarantine)
 
@@ -40,8 +44,9 @@ def land_and_load(spark: SparkSession, layers: Layers, snapshots: DataFrame,
     names = [r.file_name for r in manifest.select("file_name").collect()]
     if not names:
         return []
+    days = sorted({n.split("/")[1] for n in names})
     texts = read_landed_text(spark, [f"{layers.landing}/{n}" for n in names])
-    return load_landed(spark, layers, texts, on_error)
+    return load_landed(spark, layers, texts, on_error, days)
 
 
 def apply_batch(spark: SparkSession, layers: Layers, snapshots: DataFrame) -> list:

@@ -45,6 +45,12 @@ def landing_manifest(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def landing_day(file_name) -> F.Column:
+    """The dated folder (``yyyy_MM_dd``) of a landed name; the landing log's partition."""
+    col = F.col(file_name) if isinstance(file_name, str) else file_name
+    return F.split(col, "/").getItem(1)
+
+
 def _write_documents(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -80,7 +86,8 @@ def snapshot_landing(spark: SparkSession, snapshots: DataFrame, root: str) -> Da
     repeated landing replaces the same files with identical content.
     """
     manifest = landing_manifest(snapshots)
-    manifest.write.mode("append").parquet(f"{root}/{LANDING_LOG}")
+    (manifest.withColumn("landing_day", landing_day("file_name"))
+     .write.mode("append").partitionBy("landing_day").parquet(f"{root}/{LANDING_LOG}"))
     docs = snapshots.select(
         landing_names("fetched_at")["landed_name"].alias("file_name"), "body", "uploaded_at")
     (docs.mapInPandas(_write_documents(root), "file_name string, compressed_bytes long")
@@ -88,15 +95,18 @@ def snapshot_landing(spark: SparkSession, snapshots: DataFrame, root: str) -> Da
     return manifest
 
 
-def landing_log(spark: SparkSession, root: str) -> DataFrame | None:
+def landing_log(spark: SparkSession, root: str, days=None) -> DataFrame | None:
     """Run id and exact upload time of each landed file, or None without a log.
 
-    A name landed more than once keeps its latest upload.
+    ``days`` (landing folder names) prunes the log to those partitions. A name
+    landed more than once keeps its latest upload.
     """
     try:
         log = spark.read.parquet(f"{root}/{LANDING_LOG}")
     except AnalysisException:
         return None
+    if days is not None:
+        log = log.where(F.col("landing_day").isin(list(days)))
     return log.groupBy("file_name").agg(
         F.max_by("run_id", "uploaded_at").alias("run_id"),
         F.max("uploaded_at").alias("uploaded_at"))

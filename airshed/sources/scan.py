@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import broadcast_if_small
 from airshed.sources.landing import LANDED_GLOB, landed_relative_path, landing_log
 
 # The file source skips files much older than the newest one seen; uploads of
@@ -59,8 +60,10 @@ def with_lineage(texts: DataFrame, upload_log: DataFrame | None = None,
     """
     named = texts.withColumn("file_name", landed_relative_path(F.col("file_path")))
     if upload_log is not None:
-        logged = upload_log.select("file_name", F.col("run_id"),
-                                   F.col("uploaded_at").alias("_logged_upload"))
+        # One narrow row per landed file, counted before it is broadcast, so
+        # the document texts are joined where they are read.
+        logged = broadcast_if_small(upload_log.select(
+            "file_name", F.col("run_id"), F.col("uploaded_at").alias("_logged_upload")))
         named = named.join(logged, "file_name", "left")
         load_col = F.coalesce(F.col("_logged_upload"), F.col("file_modification_time"))
     else:
