@@ -9,29 +9,34 @@ narrow per-file columns; document bodies are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import broadcast_if_small
+from airshed.operators.ranking import balanced_row_number
 
 FILE_ORDER = ("_stg_file_load_ts", "_stg_file_name", "_stg_file_md5")
 FILE_COLUMNS = ("id", "idx_record_ts", "record_count", "json_version",
                 "_stg_file_name", "_stg_file_load_ts", "_stg_file_md5")
 
 
-def _newest_first() -> Window:
-    return Window.partitionBy("idx_record_ts").orderBy(*[F.col(c).desc() for c in FILE_ORDER])
-
-
 def ranked_files(raw: DataFrame) -> DataFrame:
-    """Per-file rows with ``latest_file_rank`` (1 = winner) and the winner's name and digest."""
-    w = _newest_first()
-    head = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (raw.select(*FILE_COLUMNS, "_copy_data_ts")
-            .where(F.col("idx_record_ts").isNotNull())
-            .withColumn("latest_file_rank", F.row_number().over(w))
-            .withColumn("winner_file_name", F.first("_stg_file_name").over(head))
-            .withColumn("winner_file_md5", F.first("_stg_file_md5").over(head)))
+    """Per-file rows with ``latest_file_rank`` (1 = winner) and the winner's name and digest.
+
+    Ranks come from a balanced row number, so a snapshot time with a huge
+    number of files (a feed repeating one hour) is ranked by many tasks. The
+    winner of each time is a pre-aggregated ``max_by`` joined back by time.
+    """
+    files = (raw.select(*FILE_COLUMNS, "_copy_data_ts")
+             .where(F.col("idx_record_ts").isNotNull()))
+    ranked = balanced_row_number(files, "idx_record_ts", [F.col(c).desc() for c in FILE_ORDER],
+                                 out="latest_file_rank")
+    winners = (files.groupBy("idx_record_ts")
+               .agg(F.max_by(F.struct(F.col("_stg_file_name").alias("winner_file_name"),
+                                      F.col("_stg_file_md5").alias("winner_file_md5")),
+                             F.struct(*FILE_ORDER)).alias("w"))
+               .select("idx_record_ts", "w.winner_file_name", "w.winner_file_md5"))
+    return ranked.join(broadcast_if_small(winners), "idx_record_ts", "inner")
 
 
 def file_rank_audit(raw: DataFrame, n: int | None = 10) -> DataFrame:

@@ -9,7 +9,7 @@ multiplies those rows, as the dashboard's figures do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import (
@@ -96,9 +96,15 @@ def star_join(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFr
 
 
 def location_key_collisions(locations: DataFrame, key: int | None = None) -> DataFrame:
-    """Location rows whose key covers more than one row (or all rows of ``key``), with ``n_rows``."""
-    counted = locations.withColumn(
-        "n_rows", F.count(F.lit(1)).over(Window.partitionBy("location_pk")))
+    """Location rows whose key covers more than one row (or all rows of ``key``), with ``n_rows``.
+
+    Row counts per key are a pre-aggregated count joined back, so one key
+    covering many rows does not gather them into one task.
+    """
+    sizes = locations.groupBy("location_pk").agg(F.count(F.lit(1)).alias("n_rows"))
+    if key is None:
+        sizes = sizes.where(F.col("n_rows") > 1)
+    counted = locations.join(broadcast_if_small(sizes), "location_pk", "inner")
     kept = counted.where(F.col("n_rows") > 1) if key is None else \
         counted.where(F.col("location_pk") == F.lit(key))
     return kept.select("location_pk", *LOCATION, F.col("n_rows").cast("bigint"))
