@@ -12,7 +12,7 @@ from airshed.operators.model import (
 )
 from airshed.operators.rollups import city_daily_aqi, city_hour_means, city_hourly_aqi
 from airshed.operators.transform import imputed_readings, pollutant_pivot, state_normalization
-from airshed.session import shared_dir
+from airshed.session import checkpointed
 from airshed.sources.flat import flat_cleaned_readings, winning_exports
 from airshed.sources.tables import read_table
 
@@ -58,8 +58,7 @@ class FlatModel:
         checkpoint cuts the lineage so the export is cleaned and pivoted once,
         not once per dimension.
         """
-        shared_dir(self.spark)
-        return state_normalization(self.imputed).checkpoint()
+        return checkpointed(state_normalization(self.imputed))
 
     @cached_property
     def dates(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import broadcast_if_small
+from airshed.session import checkpointed
 
 
 def balanced_row_number(df: DataFrame, group: str, order: Sequence[Column],
@@ -32,7 +33,7 @@ def balanced_row_number(df: DataFrame, group: str, order: Sequence[Column],
     keyed = (df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order)
              .withColumn("_slice", F.spark_partition_id()))
     local = Window.partitionBy("_slice", group).orderBy(*order)
-    numbered = keyed.withColumn("_local", F.row_number().over(local)).checkpoint()
+    numbered = checkpointed(keyed.withColumn("_local", F.row_number().over(local)))
     sizes = numbered.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))

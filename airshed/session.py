@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins by their
 # measured sizes (a dimension becomes a broadcast only when it is small), splits
@@ -46,6 +47,20 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut.
+
+    The rows are computed once: they are persisted while the checkpoint is
+    written, then released, so later reads come from the checkpoint files (and
+    survive lost executors) without holding executor memory.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    result = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return result
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/airshed/{name}-{uuid.uuid4().hex[:12]}"
