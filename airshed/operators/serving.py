@@ -1,7 +1,7 @@
 """Dashboard drill-down queries: lists, station trends, lookups and the map.
 
 Every function returns a lazy DataFrame; only the caller's action brings rows
-to the driver. Selections are compared as exact text through column
+to the Spark driver. Selections are compared as exact text through column
 expressions (never pasted into SQL), so quotes in names are harmless.
 """
 
@@ -137,6 +137,23 @@ def station_history(wide: DataFrame, country: str, state: str, station: str) ->
                      F.col("latitude").asc_nulls_last(), F.col("longitude").asc_nulls_last()))
 
 
+def station_readings(readings: DataFrame, country: str, state: str, station: str) -> DataFrame:
+    """One station's rows with their hour of day, oldest first, in long or wide form.
+
+    Long cleaned rows (one per reading, with ``pollutant_id``) keep their
+    reading columns; wide rows are served as :func:`station_history`.
+    """
+    if "pollutant_id" not in readings.columns:
+        return station_history(readings, country, state, station)
+    hit = readings.where((F.col("country") == F.lit(country)) & (F.col("state") == F.lit(state))
+                         & (F.col("station") == F.lit(station)))
+    return (hit.select(F.hour("idx_record_ts").alias("measurement_hour"), "idx_record_ts",
+                       "country", "state", "city", "station", "latitude", "longitude",
+                       "pollutant_id", "pollutant_min", "pollutant_max", "pollutant_avg")
+            .orderBy("idx_record_ts", F.col("city").asc_nulls_last(),
+                     F.col("pollutant_id").asc_nulls_last()))
+
+
 def ordered_city_report(hourly: DataFrame, n: int | None = None) -> DataFrame:
     """City-hour rows by state, city and time (then country), optionally the first ``n``."""
     ordered = hourly.orderBy(*[F.col(c).asc_nulls_last()

@@ -8,3 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; columns and filters prune at the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def temp_table(df: DataFrame, name: str, cache: bool = True) -> DataFrame:
+    """Keep ``df`` for the session under ``name`` so SQL text can query it again.
+
+    With ``cache`` the rows are computed once (memory, spilling to disk) for
+    every later query of the view.
+    """
+    kept = df.persist() if cache else df
+    kept.createOrReplaceTempView(name)
+    return kept
