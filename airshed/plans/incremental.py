@@ -39,13 +39,18 @@ def load_landed(spark: SparkSession, layers: Layers, texts: DataFrame,
 
 def land_and_load(spark: SparkSession, layers: Layers, snapshots: DataFrame,
                   on_error: str = "quarantine") -> list:
-    """Land a batch of fetched snapshots, then load exactly the files it landed."""
+    """Land a batch of fetched snapshots, then load the dated folders it wrote into.
+
+    Only folder names (one per landing day) reach the driver. Files of those
+    folders that earlier batches landed are read again but not loaded twice.
+    """
     manifest = snapshot_landing(spark, snapshots, layers.landing)
-    names = [r.file_name for r in manifest.select("file_name").collect()]
-    if not names:
+    folders = sorted(r.folder for r in manifest.select(
+        F.regexp_extract("file_name", r"^(.*)/[^/]+$", 1).alias("folder")).distinct().collect())
+    if not folders:
         return []
-    days = sorted({n.split("/")[1] for n in names})
-    texts = read_landed_text(spark, [f"{layers.landing}/{n}" for n in names])
+    days = [f.rsplit("/", 1)[-1] for f in folders]
+    texts = read_landed_text(spark, [f"{layers.landing}/{f}" for f in folders])
     return load_landed(spark, layers, texts, on_error, days)
 
 

@@ -25,6 +25,8 @@ from airshed.plans.layers import Layers, read_or_none
 from airshed.sources.scan import stream_landed_text
 
 DEFAULT_TRIGGER = {"processingTime": "30 minutes"}
+# Files per micro-batch; a backfill of many files is loaded in bounded steps.
+DEFAULT_MAX_FILES = 10_000
 
 
 def _batch_loader(spark: SparkSession, layers: Layers, refresh: bool):
@@ -41,7 +43,7 @@ def _batch_loader(spark: SparkSession, layers: Layers, refresh: bool):
 
 def start_snapshot_ingest(spark: SparkSession, layers: Layers, checkpoint: str,
                           trigger: dict | None = None, refresh: bool = False,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> StreamingQuery:
     """Start the ingest stream from ``layers.landing`` into ``layers.raw``.
 
     ``trigger`` defaults to every 30 minutes; pass ``{"availableNow": True}``
@@ -57,7 +59,7 @@ def start_snapshot_ingest(spark: SparkSession, layers: Layers, checkpoint: str,
 
 
 def run_available(spark: SparkSession, layers: Layers, checkpoint: str, refresh: bool = False,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> None:
     """Process every file landed so far, then stop (one restartable run)."""
     query = start_snapshot_ingest(spark, layers, checkpoint, {"availableNow": True}, refresh,
                                   max_files_per_trigger)
