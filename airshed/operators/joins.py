@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +14,12 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it; otherwise return it as is.
 
-    The side is persisted (memory, spilling to disk) so the count and the join
-    read it once. Beyond ``max_rows`` the plain DataFrame goes back to the
-    planner, which shuffles both sides (and adaptive execution may still switch
-    to a broadcast from measured sizes).
+    The count reads at most ``max_rows + 1`` rows of the side, which is small
+    by construction (dimensions, winners, request batches), and nothing stays
+    cached afterwards. Beyond ``max_rows`` the plain DataFrame goes back to
+    the planner, which shuffles both sides (and adaptive execution may still
+    switch to a broadcast from measured sizes).
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -90,6 +90,11 @@ def snapshot_landing(spark: SparkSession, snapshots: DataFrame, root: str) -> Da
      .write.mode("append").partitionBy("landing_day").parquet(f"{root}/{LANDING_LOG}"))
     docs = snapshots.select(
         landing_names("fetched_at")["landed_name"].alias("file_name"), "body", "uploaded_at")
+    # Few input splits means a small input: spread it over the cores so files
+    # are compressed in parallel. Inputs with many splits are written in place.
+    cores = spark.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        docs = docs.repartition(cores)
     (docs.mapInPandas(_write_documents(root), "file_name string, compressed_bytes long")
          .write.format("noop").mode("overwrite").save())
     return manifest

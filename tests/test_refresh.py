@@ -114,3 +114,14 @@ def test_stream_ingest_restarts_without_loss(spark, snaps, full, tmp_path_factor
     snapshot_landing(spark, snaps, layers.landing)
     run_available(spark, layers, checkpoint, refresh=True)
     assert spark.read.parquet(layers.raw).count() == spark.read.parquet(full.raw).count()
+
+
+def test_stream_in_many_small_triggers(spark, snaps, full, tmp_path_factory):
+    layers = Layers(str(tmp_path_factory.mktemp("stream_small")))
+    checkpoint = f"{layers.root}/_checkpoint"
+    first, second = upload_batches(snaps, even_upload_bounds(snaps, 2))
+    snapshot_landing(spark, first, layers.landing)
+    run_available(spark, layers, checkpoint, refresh=True, max_files_per_trigger=9)
+    snapshot_landing(spark, second, layers.landing)
+    run_available(spark, layers, checkpoint, refresh=True, max_files_per_trigger=9)
+    assert_same_tables(spark, layers, full)
