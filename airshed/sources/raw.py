@@ -77,7 +77,7 @@ def raw_rows(scanned: DataFrame) -> DataFrame:
     checked = with_header(scanned)
     return checked.where(F.col("reject_reason").isNull()).select(
         load_id("file_name", "file_md5").alias("id"),
-        "idx_record_ts", "record_count", "json_version", "body",
+        "idx_record_ts", "record_count", "json_version", "n_records", "body",
         F.col("file_name").alias("_stg_file_name"),
         F.col("file_load_ts").alias("_stg_file_load_ts"),
         F.col("file_md5").alias("_stg_file_md5"),
@@ -98,7 +98,7 @@ def raw_table(spark: SparkSession, raw_path: str, with_body: bool = False) -> Da
     raw = spark.read.parquet(raw_path)
     cols = [c if c != "json_data" else F.parse_json("body").alias("json_data") for c in RAW_COLUMNS]
     if with_body:
-        cols = cols + ["body", "snapshot_date"]
+        cols = cols + ["n_records", "body", "snapshot_date"]
     return raw.select(*cols)
 
 
