@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,15 @@ def calendar_parts(ts) -> dict[str, Column]:
     }
 
 
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A wall-clock datetime as a ``timestamp_ntz`` literal, independent of any time zone.
+
+    Built from its text, so neither the Python process's zone nor the session
+    zone can shift it.
+    """
+    return F.lit(ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def measurement_date(ts) -> Column:
     """Wall-clock calendar date of a zone-free timestamp."""
     return F.to_date(_col(ts))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import aqi_color
+from airshed.functions.calendar import ntz_literal
 from airshed.operators.joins import broadcast_if_small
 from airshed.schema import DISPLAY_COORD_TYPE, LOCATION, SCORE_MEASURES, WIDE_MEASURES
 
@@ -111,7 +112,7 @@ def latest_station_map(fact: DataFrame, dates: DataFrame, locations: DataFrame,
 def city_hour_lookup(hourly: DataFrame, city: str, ts: dt.datetime) -> DataFrame:
     """One city at one hour; a city name in two states gives two rows."""
     return hourly.where((F.col("city") == F.lit(city))
-                        & (F.col("measurement_time") == F.lit(ts).cast("timestamp_ntz")))
+                        & (F.col("measurement_time") == ntz_literal(ts)))
 
 
 def station_hour_lookup(scored: DataFrame, country: str, state: str, city: str, station: str,
@@ -120,7 +121,7 @@ def station_hour_lookup(scored: DataFrame, country: str, state: str, city: str,
     hit = scored.where(
         (F.col("country") == F.lit(country)) & (F.col("state") == F.lit(state))
         & (F.col("city") == F.lit(city)) & (F.col("station") == F.lit(station))
-        & (F.col("measurement_time") == F.lit(ts).cast("timestamp_ntz")))
+        & (F.col("measurement_time") == ntz_literal(ts)))
     return hit.select(F.col("measurement_time").alias("idx_record_ts"), "country", "state", "city",
                       "station", "latitude", "longitude", *WIDE_MEASURES,
                       "prominent_pollutant", "aqi")

@@ -178,3 +178,14 @@ def test_no_python_workers_in_scoring_plans(spark):
     plan = df.select(prominent_pollutant(*M), aqi_score(*M), aqi_color(F.lit(3)))._jdf \
         .queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ntz_literal_ignores_zones(spark):
+    from airshed.functions.calendar import ntz_literal
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = spark.range(1).select(ntz_literal(dt.datetime(2024, 3, 10, 2, 30))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == dt.datetime(2024, 3, 10, 2, 30)
