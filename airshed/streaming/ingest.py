@@ -17,11 +17,13 @@ arrival instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.plans.build import refresh_layers
 from airshed.plans.incremental import load_landed
 from airshed.plans.layers import Layers, read_or_none
+from airshed.sources.landing import landed_relative_path, landing_day
 from airshed.sources.scan import stream_landed_text
 
 DEFAULT_TRIGGER = {"processingTime": "30 minutes"}
@@ -31,7 +33,12 @@ DEFAULT_MAX_FILES = 10_000
 
 def _batch_loader(spark: SparkSession, layers: Layers, refresh: bool):
     def load(batch: DataFrame, epoch_id: int) -> None:
-        new_dates = load_landed(spark, layers, batch)
+        # The landing days of this micro-batch (at most one per landed folder)
+        # prune the landing log, so its upload times stay a small broadcast
+        # however long the history grows.
+        days = [r.day for r in batch.select(
+            landing_day(landed_relative_path(F.col("file_path"))).alias("day")).distinct().collect()]
+        new_dates = load_landed(spark, layers, batch, days=days)
         if refresh and new_dates:
             if read_or_none(spark, layers.city_day) is None:
                 refresh_layers(spark, layers, None)
