@@ -27,7 +27,7 @@ CITY_DAY_KEY = ("measurement_date", *PLACE)
 
 def load_landed(spark: SparkSession, layers: Layers, texts: DataFrame,
                 on_error: str = "quarantine", days=None) -> list:
-    """Load landed document texts into the raw table; returns the dates that got new rows.
+    """Load landed document texts into the raw table; returns the snapshot dates they touch.
 
     ``days`` names the landing folders the texts come from, which prunes the
     landing log read for their upload times.
@@ -57,16 +57,19 @@ def land_and_load(spark: SparkSession, layers: Layers, snapshots: DataFrame,
 def apply_batch(spark: SparkSession, layers: Layers, snapshots: DataFrame) -> list:
     """Fold one batch of fetched snapshots into every stored table.
 
-    Returns the snapshot dates whose tables were rebuilt (empty for a replay).
+    Every snapshot date of the batch's valid files is rebuilt, so a batch
+    resumed after a failure between loading and rebuilding still brings its
+    dates up to date; for a replay the rebuild gives the same tables. Returns
+    the rebuilt dates.
     """
-    new_dates = land_and_load(spark, layers, snapshots)
-    if not new_dates:
+    dates = land_and_load(spark, layers, snapshots)
+    if not dates:
         return []
     if read_or_none(spark, layers.city_day) is None:
         refresh_layers(spark, layers, None)
     else:
-        refresh_layers(spark, layers, new_dates)
-    return new_dates
+        refresh_layers(spark, layers, dates)
+    return dates
 
 
 def _finished_batches(spark: SparkSession, layers: Layers) -> set:

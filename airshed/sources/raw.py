@@ -119,8 +119,12 @@ def raw_snapshot_load(spark: SparkSession, scanned: DataFrame, raw_path: str,
 
     The documents are parsed twice: once into a narrow, persisted check table
     (one small row per file) that drives every decision, and once while
-    writing, so document bodies are never shuffled or cached. Returns the
-    snapshot dates that received new rows.
+    writing, so document bodies are never shuffled or cached.
+
+    Returns the snapshot dates of every valid file in the scan, loaded now or
+    before: the dates whose derived tables must reflect these files. A load
+    retried after a failure that already appended its rows therefore still
+    names the dates to rebuild.
     """
     if on_error not in ("abort", "quarantine"):
         raise ValueError("on_error must be 'abort' or 'quarantine'")
@@ -147,19 +151,19 @@ def raw_snapshot_load(spark: SparkSession, scanned: DataFrame, raw_path: str,
         valid = checked.where(F.col("reject_reason").isNull()).select(
             F.col("file_name").alias("_stg_file_name"), F.col("file_md5").alias("_stg_file_md5"),
             "snapshot_date")
+        dates = sorted(r.snapshot_date for r in valid.select("snapshot_date").distinct().collect())
         existing = _read_or_none(spark, raw_path)
         loaded = None
-        if existing is not None:
-            dates = [r.snapshot_date for r in valid.select("snapshot_date").distinct().collect()]
+        fresh = valid
+        if existing is not None and dates:
             loaded = broadcast_if_small(existing.where(F.col("snapshot_date").isin(dates))
                                         .select("_stg_file_name", "_stg_file_md5"))
-            valid = valid.join(loaded, ["_stg_file_name", "_stg_file_md5"], "left_anti")
-        new_dates = sorted(r.snapshot_date for r in valid.select("snapshot_date").distinct().collect())
-        if new_dates:
+            fresh = valid.join(loaded, ["_stg_file_name", "_stg_file_md5"], "left_anti")
+        if dates and fresh.limit(1).count():
             rows = raw_rows(scanned)
             if loaded is not None:
                 rows = rows.join(loaded, ["_stg_file_name", "_stg_file_md5"], "left_anti")
             rows.write.mode("append").partitionBy("snapshot_date").parquet(raw_path)
-        return new_dates
+        return dates
     finally:
         checked.unpersist()

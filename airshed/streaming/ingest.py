@@ -38,12 +38,14 @@ def _batch_loader(spark: SparkSession, layers: Layers, refresh: bool):
         # however long the history grows.
         days = [r.day for r in batch.select(
             landing_day(landed_relative_path(F.col("file_path"))).alias("day")).distinct().collect()]
-        new_dates = load_landed(spark, layers, batch, days=days)
-        if refresh and new_dates:
+        dates = load_landed(spark, layers, batch, days=days)
+        # Every date the micro-batch touches is rebuilt, also when its rows were
+        # appended by an earlier attempt of the same micro-batch.
+        if refresh and dates:
             if read_or_none(spark, layers.city_day) is None:
                 refresh_layers(spark, layers, None)
             else:
-                refresh_layers(spark, layers, new_dates)
+                refresh_layers(spark, layers, dates)
 
     return load
 

@@ -94,8 +94,8 @@ def test_abort_writes_nothing_and_quarantine_loads_the_rest(spark, snaps, scratc
     raw = spark.read.parquet(layers.raw)
     assert raw.count() == 3
     assert raw.select("id").distinct().count() == 3
-    # A replay adds nothing to either table.
-    assert land_and_load(spark, layers, snaps) == []
+    # A replay adds nothing to either table but still names the dates it touches.
+    assert land_and_load(spark, layers, snaps) == [dt.date(2024, 3, 1)]
     assert spark.read.parquet(layers.raw).count() == 3
     assert spark.read.parquet(layers.quarantine).count() == 7
 

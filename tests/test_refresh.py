@@ -56,8 +56,10 @@ def test_incremental_equals_full_after_every_batch(spark, snaps, full, tmp_path_
         assert_same_tables(spark, layers, so_far)
     assert_same_tables(spark, layers, full)
     before = table_rows(spark, layers, "city_day")
-    assert apply_batch(spark, layers, batches[1]) == []
+    raw_before = spark.read.parquet(layers.raw).count()
+    apply_batch(spark, layers, batches[1])
     assert table_rows(spark, layers, "city_day") == before
+    assert spark.read.parquet(layers.raw).count() == raw_before
     assert spark.read.parquet(layers.raw).count() == spark.read.parquet(full.raw).count()
 
 
@@ -125,3 +127,20 @@ def test_stream_in_many_small_triggers(spark, snaps, full, tmp_path_factory):
     snapshot_landing(spark, second, layers.landing)
     run_available(spark, layers, checkpoint, refresh=True, max_files_per_trigger=9)
     assert_same_tables(spark, layers, full)
+
+
+def test_arrival_order_does_not_matter(spark, snaps, full, tmp_path_factory):
+    layers = Layers(str(tmp_path_factory.mktemp("reversed")))
+    for batch in reversed(upload_batches(snaps, even_upload_bounds(snaps, 3))):
+        apply_batch(spark, layers, batch)
+    assert_same_tables(spark, layers, full)
+
+
+def test_resume_after_load_without_rebuild(spark, snaps, full, tmp_path_factory):
+    layers = Layers(str(tmp_path_factory.mktemp("crash")))
+    first, second = upload_batches(snaps, even_upload_bounds(snaps, 2))
+    apply_batch(spark, layers, first)
+    # The second batch is loaded, then the run stops before rebuilding the tables.
+    land_and_load(spark, layers, second)
+    apply_batch(spark, layers, second)
+    assert_same_tables(spark, layers, full)
