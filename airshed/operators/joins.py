@@ -2,24 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest row count a side may have to be shipped to every executor. The sides
-# this is used for are narrow (a few keys), so this stays well below executor
-# memory even at the bound.
+# Bounds a side must stay within to be shipped to every executor: a row count
+# and the measured bytes of its values. Both stay well below executor memory.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
+_FIXED_WIDTH = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.FloatType: 4,
+    T.DateType: 4, T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8,
+    T.DecimalType: 16,
+}
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; otherwise return it as is.
 
-    The count reads at most ``max_rows + 1`` rows of the side, which is small
-    by construction (dimensions, winners, request batches), and nothing stays
-    cached afterwards. Beyond ``max_rows`` the plain DataFrame goes back to
-    the planner, which shuffles both sides (and adaptive execution may still
+def _value_bytes(field: T.StructField) -> Column:
+    """Bytes one value of the column takes: measured for text, fixed for scalars."""
+    col = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(col), F.lit(0))
+    width = _FIXED_WIDTH.get(type(field.dataType))
+    if width is not None:
+        return F.lit(width)
+    return F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring it; otherwise return it as is.
+
+    One pass over at most ``max_rows + 1`` rows counts them and sums the bytes
+    of their values; the side is broadcast only within both bounds, and
+    nothing stays cached afterwards. Beyond them the plain DataFrame goes back
+    to the planner, which shuffles both sides (adaptive execution may still
     switch to a broadcast from measured sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    row_bytes = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
+    stats = (df.limit(max_rows + 1)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first())
+    if stats.n <= max_rows and (stats.b or 0) <= max_bytes:
         return F.broadcast(df)
     return df

@@ -67,3 +67,13 @@ def test_stored_serving_prunes_to_one_date(spark, stored):
     ts = tables.hourly().select("measurement_time").first()[0]
     plan = plan_text(tables.city_hour_lookup("x", ts))
     assert re.search(r"PartitionFilters: \[[^\]]*measurement_date", plan)
+
+
+def test_broadcast_if_small_respects_both_bounds(spark):
+    from airshed.operators.joins import broadcast_if_small
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k long, s string")
+    small = broadcast_if_small(df)
+    assert "broadcast" in plan_text(spark.range(10).join(small, F.col("id") == F.col("k"))).lower()
+    by_rows = broadcast_if_small(df, max_rows=10)
+    by_bytes = broadcast_if_small(df, max_bytes=1000)
+    assert by_rows is df and by_bytes is df
