@@ -50,37 +50,44 @@ class LoadedRun:
 
 
 def loaded_run(spark: SparkSession, data_dir: str, name: str) -> LoadedRun:
+    """Land and load every snapshot of ``data_dir`` into a fresh run folder."""
     layers = Layers(new_work_dir(spark, name))
     land_and_load(spark, layers, _snapshots(spark, data_dir))
     return LoadedRun(spark, layers)
 
 
 def landing_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing folder and file names of each fetch, from its Indian fetch time."""
     return landing.landing_file_names(_snapshots(spark, data_dir))
 
 
 def snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every fetched document as one gzip file; describe each file written."""
     root = f"{new_work_dir(spark, 'snapshot_landing')}/landing"
     return landing.snapshot_landing(spark, _snapshots(spark, data_dir), root)
 
 
 def snapshot_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files with path, size and modification time."""
     root = f"{new_work_dir(spark, 'snapshot_file_inventory')}/landing"
     landing.snapshot_landing(spark, _snapshots(spark, data_dir), root)
     return landing.snapshot_file_inventory(spark, root)
 
 
 def snapshot_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed documents read whole and parsed, with name, upload time, digest and load time."""
     root = f"{new_work_dir(spark, 'snapshot_json_scan')}/landing"
     landing.snapshot_landing(spark, _snapshots(spark, data_dir), root)
     return scan.snapshot_json_scan(spark, root)
 
 
 def snapshot_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot time, declared total, version and record count of each fetched document."""
     return raw.snapshot_header(_snapshots(spark, data_dir))
 
 
 def valid_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched documents that carry a snapshot time."""
     return raw.valid_snapshots(raw.snapshot_header(_snapshots(spark, data_dir)))
 
 
@@ -94,48 +101,58 @@ def raw_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_load_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stable 64-bit id of every loaded document."""
     return loaded_run(spark, data_dir, "raw_load_ids").raw().select(
         "_stg_file_name", "_stg_file_md5", "id")
 
 
 def raw_snapshot_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of documents in the raw table."""
     return loaded_run(spark, data_dir, "raw_snapshot_count").raw().agg(
         F.count(F.lit(1)).alias("n_documents"))
 
 
 def bad_snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files the raw table rejects, with the reason."""
     run = loaded_run(spark, data_dir, "bad_snapshot_quarantine")
     return spark.read.parquet(run.layers.quarantine).select("run_id", "file_name", "uploaded_at",
                                                             "reason")
 
 
 def record_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded documents whose declared total differs from their record count."""
     run = loaded_run(spark, data_dir, "record_total_mismatch")
     return quality.record_total_mismatch(run.raw(with_body=True))
 
 
 def file_rank_audit(spark: SparkSession, data_dir: str, n: int | None = 10) -> DataFrame:
+    """Files of each snapshot time ranked newest first, latest times first."""
     return dedup.file_rank_audit(loaded_run(spark, data_dir, "file_rank_audit").raw(), n)
 
 
 def latest_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning file of each snapshot time."""
     return dedup.latest_snapshot_files(loaded_run(spark, data_dir, "latest_snapshot_files").raw())
 
 
 def superseded_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that lost to a newer file of their snapshot time, with the winner."""
     return dedup.superseded_file_report(loaded_run(spark, data_dir, "superseded_file_report").raw())
 
 
 def dropped_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that losing files had but the winning file lacks."""
     run = loaded_run(spark, data_dir, "dropped_station_report")
     return quality.dropped_station_report(run.raw(with_body=True))
 
 
 def flattened_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record element of each winning document."""
     return flatten.flattened_records(loaded_run(spark, data_dir, "flattened_records").documents())
 
 
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed record fields of winning documents with their file lineage."""
     docs = loaded_run(spark, data_dir, "typed_readings").documents()
     return flatten.typed_readings(docs).select(*TYPED_COLUMNS)
 
@@ -147,15 +164,18 @@ def _built(spark: SparkSession, data_dir: str, name: str, through: str) -> Layer
 
 
 def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, load and store the cleaned long table; return its rows."""
     return read_layer(spark, _built(spark, data_dir, "cleaned_readings", "cleaned").cleaned)
 
 
 def transformed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, load and store the wide station-hour table; return its rows."""
     layers = _built(spark, data_dir, "transformed_readings", "transformed")
     return read_layer(spark, layers.transformed)
 
 
 def snapshot_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, stations, cities and files seen per snapshot time."""
     layers = _built(spark, data_dir, "snapshot_station_counts", "cleaned")
     cleaned = read_layer(spark, layers.cleaned)
     return quality.snapshot_station_counts(cleaned, raw.raw_table(spark, layers.raw))

@@ -30,10 +30,12 @@ def _stream_batches(spark: SparkSession, data_dir: str, name: str, refresh: bool
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
+    """Raw rows loaded by the file stream from snapshots landed in upload-time batches."""
     layers = _stream_batches(spark, data_dir, "stream_snapshot_ingest", False, n_batches)
     return raw.raw_table(spark, layers.raw)
 
 
 def stream_city_hourly(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
+    """City-hour table kept current by the file stream as snapshots land in batches."""
     layers = _stream_batches(spark, data_dir, "stream_city_hourly", True, n_batches)
     return read_layer(spark, layers.city_hour)
