@@ -77,3 +77,18 @@ def test_broadcast_if_small_respects_both_bounds(spark):
     by_rows = broadcast_if_small(df, max_rows=10)
     by_bytes = broadcast_if_small(df, max_bytes=1000)
     assert by_rows is df and by_bytes is df
+
+
+def test_stored_request_batches_read_requested_dates_only(spark, data_root, stored):
+    from airshed.operators import serving
+    from tests.helpers import rows_of
+    tables = StoredTables(spark, stored)
+    requests = spark.read.parquet(f"{data_root}/sf0.001/dashboard_requests.parquet")
+    got = tables.dashboard_request_trends(requests)
+    want = serving.dashboard_request_trends(requests, tables.fact().drop("measurement_date"),
+                                            tables.dates(), tables.locations())
+    assert rows_of(got) == rows_of(want)
+    assert "dynamicpruningexpression" in plan_text(got)
+    hours = tables.dashboard_request_city_hours(requests)
+    want_hours = serving.dashboard_request_city_hours(requests, tables.hourly().drop("measurement_date"))
+    assert rows_of(hours) == rows_of(want_hours)
