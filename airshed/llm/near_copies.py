@@ -100,53 +100,52 @@ class GrayIndex:
 def links_between(codes: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct codes within ``max_distance`` bits.
 
-    The index's upper level is a range partition of the codes in Gray order, with the bits
-    that each range shares. Every code visits its own range and those it can still be near to;
-    of two ranges, only one visits the other. In a range, pairs are merged to groups at once,
-    and only links from each code to its group leave the task, so a dense group of g codes
-    gives g links and not g * g. The ranges' patterns (one row for each ``shard_rows`` codes)
-    are all that the Spark driver holds.
+    Codes are put in Gray order once for each of ``max_distance + 1`` rotations, which bring one
+    stretch of bits after another to the front. Near codes agree on one of those stretches, and then
+    stand in the same range of that order. So each code is sent a fixed number of times, however
+    many ranges there are. Ranges hold about ``shard_rows`` codes and never part codes with
+    the same leading stretch. In a range, pairs are merged to groups at once, and only links from
+    each code to its group leave the task: a dense group of g codes gives g links, not g * g.
     """
-    shards = max(1, -(-codes.count() // shard_rows))
-    placed = stored(codes.select("code", gray_rank(F.col("code")).alias("rank"))
-                    .repartitionByRange(shards, "rank").sortWithinPartitions("rank")
-                    .select("code", F.spark_partition_id().alias("shard")), "gray-ranges")
-    tops = placed.groupBy("shard").agg(F.bit_and("code"), F.bit_or("code")).orderBy("shard").collect()
-    number = np.array([r[0] for r in tops], np.int64)
-    every, some = (np.array([r[i] for r in tops], np.int64).view(np.uint64) for i in (1, 2))
-    mask = ~(every ^ some)
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            all_codes, all_own = (batch.column(i).to_numpy() for i in (0, 1))
-            for start in range(0, len(all_codes), BLOCK):
-                code, own = all_codes[start:start + BLOCK], all_own[start:start + BLOCK]
-                apart = np.bitwise_count((code.view(np.uint64)[:, None] ^ every) & mask)
-                mine = (number < own[:, None]) ^ ((number + own[:, None]) % 2 == 1)
-                row, to = np.nonzero((apart <= max_distance) & mine | (number == own[:, None]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(number[to]), pa.array(code[row]), pa.array(number[to] == own[row])],
-                    ["shard", "code", "member"])
-
-    def connect(table: pa.Table) -> pa.Table:
-        code = table.column("code").to_numpy().view(np.uint64)
-        member = table.column("member").to_numpy()
-        own = code[member]
-        rank = own.copy()
-        for shift in (1, 2, 4, 8, 16, 32):
-            rank ^= rank >> np.uint64(shift)
-        own = own[np.argsort(rank)]
-        every_code = np.concatenate([own, code[~member]])
-        groups = Groups(len(every_code))
-        if len(own):
-            for query, found in GrayIndex(own).search(every_code, max_distance):
+    turns = max_distance + 1
+    width = 64 // turns
+    lead = F.shiftright("rank", 64 - width)
+    turned = F.array(*(F.struct(
+        F.lit(i).alias("turn"),
+        (F.shiftleft("code", i * width).bitwiseOR(F.shiftrightunsigned("code", 64 - i * width)) if i else F.col("code"))
+        .alias("turned")) for i in range(turns)))
+    ranges = max(1, -(-codes.count() * turns // shard_rows))
+    ordered = (codes.select("code", F.inline(turned)).withColumn("rank", gray_rank(F.col("turned")))
+               .select("turn", lead.alias("lead"), "rank", "turned", "code")
+               .repartitionByRange(ranges, "turn", "lead").sortWithinPartitions("turn", "rank")
+               .select("turn", "lead", "turned", "code"))
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turned_codes, own in stretches(batches, shard_rows):
+            groups = Groups(len(own))
+            for query, found in GrayIndex(turned_codes.view(np.uint64)).search(turned_codes.view(np.uint64), max_distance):
                 groups.merge(query, found)
-        moved = np.flatnonzero(groups.root != np.arange(len(every_code)))
-        ends = every_code.view(np.int64)
-        return pa.table({"a": ends[moved], "b": ends[groups.root[moved]]})
-
-    visits = placed.mapInArrow(visit, "shard long, code long, member boolean")
-    return visits.groupBy("shard").applyInArrow(connect, "a long, b long")
+            moved = np.flatnonzero(groups.root != np.arange(len(own)))
+            yield pa.RecordBatch.from_arrays([pa.array(own[moved]), pa.array(own[groups.root[moved]])], ["a", "b"])
+
+    return ordered.mapInArrow(connect, "a long, b long")
+
+
+def stretches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Last two columns of sorted ``batches`` in parts of about ``rows``, cut only where the first two change."""
+    held = np.zeros((4, 0), np.int64)
+    for batch in batches:
+        held = np.concatenate([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
+        if held.shape[1] > rows:
+            cuts = np.flatnonzero((held[:2, 1:] != held[:2, :-1]).any(axis=0)) + 1
+            start = 0
+            for end in cuts:
+                if end - start >= rows or end == cuts[-1]:
+                    yield held[2, start:end], held[3, start:end]
+                    start = end
+            held = held[:, start:]
+    if held.shape[1]:
+        yield held[2], held[3]
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
