@@ -122,6 +122,8 @@ def links_between(codes: DataFrame, max_distance: int, shard_rows: int) -> DataF
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turned_codes, own in stretches(batches, shard_rows):
+            if not len(own):
+                continue
             groups = Groups(len(own))
             for query, found in GrayIndex(turned_codes.view(np.uint64)).search(turned_codes.view(np.uint64), max_distance):
                 groups.merge(query, found)
@@ -132,7 +134,10 @@ def links_between(codes: DataFrame, max_distance: int, shard_rows: int) -> DataF
 
 
 def stretches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Last two columns of sorted ``batches`` in parts of about ``rows``, cut only where the first two change."""
+    """Last two columns of sorted ``batches`` in parts of about ``rows``, cut only where the first two change.
+
+    Rows whose first two values no other row has are left out.
+    """
     held = np.zeros((4, 0), np.int64)
     for batch in batches:
         held = np.concatenate([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
@@ -141,11 +146,17 @@ def stretches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np
             start = 0
             for end in cuts:
                 if end - start >= rows or end == cuts[-1]:
-                    yield held[2, start:end], held[3, start:end]
+                    yield _shared(held[:, start:end])
                     start = end
             held = held[:, start:]
     if held.shape[1]:
-        yield held[2], held[3]
+        yield _shared(held)
+
+
+def _shared(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    same = (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)
+    kept = np.append(same, False) | np.append(False, same)
+    return rows[2, kept], rows[3, kept]
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 KMER = 8  # code points
 FUNCTIONS = 64  # hash functions, one part of the fingerprint each
-BLOCK = 8192  # k-mers hashed at a time
+BLOCK = 2048  # k-mers hashed at a time, so that all functions' hashes stay in the processor cache
 _MIX = np.uint32(0x9E3779B1)
 _TOP = np.uint32(0xFFFFFFFF)
 
@@ -37,6 +39,13 @@ def _numbered_kmers(text: str, k: int) -> np.ndarray:
     return _mixed(_mixed(hashes) + number * _MIX)
 
 
+@lru_cache(maxsize=4)
+def _functions(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Constants of ``count`` hash functions, and their numbers."""
+    seeds = _mixed(np.arange(1, count + 1, dtype=np.uint32) * _MIX)[:, None]
+    return seeds, _mixed(seeds) | np.uint32(1), np.arange(count)
+
+
 def sketch(text: str | None, k: int = KMER, functions: int = FUNCTIONS) -> str:
     """Order MinHash fingerprint: for each hash function, four hex digits.
 
@@ -48,13 +57,14 @@ def sketch(text: str | None, k: int = KMER, functions: int = FUNCTIONS) -> str:
     kmers = _numbered_kmers(text or "", k)
     if not len(kmers):
         return "0" * 4 * functions
-    seeds = _mixed(np.arange(1, functions + 1, dtype=np.uint32) * _MIX)[:, None]
-    odd = _mixed(seeds) | np.uint32(1)
-    rows = np.arange(functions)
+    seeds, odd, rows = _functions(functions)
     places = []
+    work = np.empty((functions, min(BLOCK, len(kmers))), np.uint32)
     for start in range(0, len(kmers), BLOCK):
-        hashed = (kmers[start:start + BLOCK] ^ seeds) * odd
-        for _ in range(min(2, hashed.shape[1])):
+        block = kmers[start:start + BLOCK]
+        hashed = np.bitwise_xor(block, seeds, out=work[:, :len(block)])
+        np.multiply(hashed, odd, out=hashed)
+        for _ in range(min(2, len(block))):
             least = hashed.argmin(axis=1)
             places.append((start + least, hashed[rows, least]))
             hashed[rows, least] = _TOP
