@@ -33,15 +33,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only after measuring it; otherwise return it as is.
 
-    One pass over at most ``max_rows + 1`` rows counts them and sums the bytes
-    of their values; the side is broadcast only within both bounds, and
+    One pass counts the rows and sums the bytes of their values, in each task
+    first; the side is broadcast only within both bounds, and
     nothing stays cached afterwards. Beyond them the plain DataFrame goes back
     to the planner, which shuffles both sides (adaptive execution may still
     switch to a broadcast from measured sizes).
     """
     row_bytes = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
-    stats = (df.limit(max_rows + 1)
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first())
+    stats = (df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first())
     if stats.n <= max_rows and (stats.b or 0) <= max_bytes:
         return F.broadcast(df)
     return df
