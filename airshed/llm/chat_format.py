@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START = "start"  # state before the first turn
+BLOCK = 500  # turns whose lengths are summed at a time
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,30 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` reads it for the elements of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_starts(sizes: Column) -> Column:
+    """For each of an array's ``sizes``, the sum of those before it.
+
+    Sums are taken within blocks first and then over the blocks, because every step of an
+    aggregate copies the array that it has built so far.
+    """
+    def sums(values: Column) -> Column:
+        none = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
+        return F.aggregate(values, none, lambda a, n: F.struct(
+            (a.end + n).alias("end"), F.concat(a.starts, F.array(a.end)).alias("starts")))
+
+    blocks = _once(sizes, lambda every: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(BLOCK)),
+        lambda first: sums(F.slice(every, first, F.lit(BLOCK)))))
+    return _once(blocks, lambda done: F.flatten(F.zip_with(
+        done, sums(F.transform(done, lambda b: b.end)).starts, lambda b, before: F.transform(
+            b.starts, lambda start: start + before))))
+
+
 def format_chats(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """One row for each ``conv_id`` of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -53,45 +79,47 @@ def format_chats(turns: DataFrame, template: ChatTemplate | None = None) -> Data
     row = F.struct(F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
                    F.coalesce("text", F.lit("")).alias("text"))
     chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
-    head = F.transform("turns", lambda t: F.concat(F.lit(template.open), F.url_encode(t.role), F.lit("\n")))
-    body = F.transform("turns", lambda t: escaped(t.text))
-    written = chats.select("conv_id", "turns", head.alias("head"), body.alias("body"))
-
-    def pieces(turn: Column, i: Column) -> Column:
-        loss = turn.role.isin(*template.loss_roles)
-        return F.array(*(F.struct(text.alias("text"), flag.alias("loss")) for text, flag in (
-            (F.get("head", i), F.lit(False)), (F.get("body", i), loss), (F.lit(template.close), F.lit(False)))))
-
+    written = F.transform("turns", lambda t: F.struct(
+        F.concat(F.lit(template.open), F.url_encode(t.role), F.lit("\n")).alias("head"),
+        escaped(t.text).alias("body"), t.role.isin(*template.loss_roles).alias("loss")))
     known = F.create_map(*(x for state, roles in template.follows.items()
                            for x in (F.lit(state), F.array(*map(F.lit, roles)))))
-    before = F.concat(F.array(F.lit(START)), F.transform("turns", lambda t: t.role))
-    refused = F.transform("turns", lambda t, i: ~F.coalesce(
-        F.array_contains(F.try_element_at(known, F.get(before, i)), t.role), F.lit(False)))
-    parts = written.select("conv_id", F.flatten(F.transform("turns", pieces)).alias("parts"),
-                           F.array_position(refused, True).alias("wrong"))
-    sizes = F.transform("parts", lambda p: F.length(p.text))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
-    starts = F.aggregate(sizes, start, lambda a, n: F.struct(
-        (a.end + n).alias("end"), F.concat(a.starts, F.array(a.end)).alias("starts")), lambda a: a.starts)
-    return (parts.withColumn("starts", starts)
-            .select("conv_id", F.array_join(F.transform("parts", lambda p: p.text), "").alias("formatted"),
-                    F.transform("parts", lambda p, i: F.struct(
-                        F.get("starts", i).alias("start"), F.length(p.text).alias("length"), p.loss.alias("loss")))
-                    .alias("segments"),
-                    F.when(F.col("wrong") > 0, F.col("wrong") - 1).alias("wrong_turn")))
+    before = F.concat(F.array(F.lit(START)), F.transform(F.slice("turns", 1, F.size("turns") - 1), lambda t: t.role))
+    refused = F.zip_with(before, "turns", lambda last, t: ~F.coalesce(
+        F.array_contains(F.try_element_at(known, last), t.role), F.lit(False)))
+    parts = chats.select("conv_id", written.alias("written"), F.array_position(refused, True).alias("wrong"))
+    close = len(template.close)
+    starts = running_starts(F.transform("written", lambda w: F.length(w.head) + F.length(w.body) + close))
+
+    def segments(w: Column, start: Column) -> Column:
+        head, body = F.length(w.head), F.length(w.body)
+        return F.array(*(F.struct(at.alias("start"), length.alias("length"), loss.alias("loss")) for at, length, loss in (
+            (start, head, F.lit(False)), (start + head, body, w.loss), (start + head + body, F.lit(close), F.lit(False)))))
+
+    return parts.select(
+        "conv_id",
+        F.array_join(F.transform("written", lambda w: F.concat(w.head, w.body, F.lit(template.close))), "").alias("formatted"),
+        F.flatten(F.zip_with("written", starts, segments)).alias("segments"),
+        F.when(F.col("wrong") > 0, F.col("wrong") - 1).alias("wrong_turn"))
 
 
 def read_chats(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """``formatted`` with ``turns`` (role, text) and ``loss_text`` read back from the transcript."""
     template = template or ChatTemplate()
     written = F.split("formatted", F.lit(f"\\Q{template.close}\\E"), -1)
-    turns = F.transform(F.slice(written, 1, F.size(written) - 1), lambda t: F.struct(
+    written = F.slice(written, 1, F.size(written) - 1)
+    turns = F.transform(written, lambda t: F.struct(
         F.url_decode(F.substring(F.substring_index(t, "\n", 1), F.lit(len(template.open) + 1), F.length(t)))
         .alias("role"),
         unescaped(F.substring(t, F.length(F.substring_index(t, "\n", 1)) + 2, F.length(t))).alias("text")))
-    loss = F.transform(F.filter("segments", lambda s: s.loss), lambda s: unescaped(
-        F.substring("formatted", s.start + 1, s.length)))
-    return formatted.withColumns({"turns": turns, "loss_text": F.array_join(loss, "")})
+
+    def under_loss(segments: Column) -> Column:
+        # Positions are looked up within their own turn: finding one in the whole transcript reads all text before it.
+        return F.transform(written, lambda t, i: F.array_join(F.transform(
+            F.filter(F.array(*(F.get(segments, 3 * i + k) for k in range(3))), lambda s: s.loss),
+            lambda s: unescaped(F.substring(t, s.start - F.get(segments, 3 * i).start + 1, s.length))), ""))
+
+    return formatted.withColumns({"turns": turns, "loss_text": F.array_join(_once(F.col("segments"), under_loss), "")})
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

@@ -25,3 +25,13 @@ def test_round_trip_and_turn_order(spark):
 def test_no_turns(spark):
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert read_chats(format_chats(turns)).collect() == []
+
+
+def test_long_conversation(spark):
+    turns = spark.range(20_001).selectExpr(
+        "7L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "repeat('é<|', int(id % 40)) AS text")
+    row = read_chats(format_chats(turns)).first()
+    ends = [s.start + s.length for s in row.segments]
+    assert [s.start for s in row.segments] == [0, *ends[:-1]] and ends[-1] == len(row.formatted)
+    assert [t.text for t in row.turns] == ["é<|" * (i % 40) for i in range(20_001)]
+    assert row.loss_text == "".join("é<|" * (i % 40) for i in range(1, 20_001, 2)) and row.wrong_turn is None
