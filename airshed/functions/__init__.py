@@ -10,6 +10,7 @@ from airshed.functions.parsing import (
     parse_snapshot_time,
     reading_value,
     round_half_up_text,
+    single_json_value,
     strict_decimal,
 )
 from airshed.functions.calendar import calendar_parts, landing_names, measurement_date
@@ -30,5 +31,5 @@ __all__ = [
     "is_decimal_text", "is_integer_text", "landing_names", "load_id", "location_key",
     "measurement_date", "parse_snapshot_time", "prominent_pollutant", "reading_value",
     "register_functions", "round_half_up", "round_half_up_text", "row_key", "row_maximum",
-    "strict_decimal", "sub_index_criteria",
+    "single_json_value", "strict_decimal", "sub_index_criteria",
 ]

@@ -96,3 +96,13 @@ def strict_decimal(text, dtype: str, pattern: str = DECIMAL_PATTERN) -> Column:
 def decimal_text(text, dtype: str) -> Column:
     """Like :func:`strict_decimal` but also accepts an exponent (bare JSON numbers)."""
     return strict_decimal(text, dtype, JSON_NUMBER_PATTERN)
+
+
+def single_json_value(text: Column) -> Column:
+    """An array whose first element is the JSON value ``text``; null unless ``text`` is one whole value.
+
+    The JSON parser stops after the first value. Here the text stands in an array before its own
+    length, which is found in second place only if nothing but one value comes before it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]")))
+    return F.get(F.filter(F.array(wrapped), lambda v: F.try_variant_get(v, "$[1]", "int") == F.length(text)), F.lit(0))

@@ -12,7 +12,7 @@ from airshed.operators.model import (
 )
 from airshed.operators.rollups import city_daily_aqi, city_hour_means, city_hourly_aqi
 from airshed.operators.transform import imputed_readings, pollutant_pivot, state_normalization
-from airshed.session import checkpointed
+from airshed.session import checkpointed, new_work_dir
 from airshed.sources.flat import flat_cleaned_readings, winning_exports
 from airshed.sources.tables import read_table
 
@@ -93,6 +93,13 @@ class FlatModel:
         return city_daily_aqi(self.hourly)
 
 
+def stored_result(df: DataFrame, name: str, *parts: str) -> DataFrame:
+    """``df`` written as a table of job ``name``'s run folder, partitioned by ``parts``, and read back."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.partitionBy(*parts).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def busiest_selection(requests: DataFrame, kind: str, cols: tuple[str, ...],
                       served: DataFrame | None = None) -> dict | None:
     """The most often requested selection of one kind (ties by the columns' order).

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airshed.functions import (
     aqi_score, prominent_pollutant, register_functions, row_maximum, sub_index_criteria,
 )
-from airshed.jobs.common import DEFAULT_COUNTRY, FlatModel, busiest_selection
+from airshed.jobs.common import DEFAULT_COUNTRY, FlatModel, busiest_selection, stored_result
 from airshed.operators import model, quality, rollups, serving
 from airshed.schema import SCORE_MEASURES
 
@@ -84,13 +84,13 @@ def city_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_hourly_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City-hour table: hourly means scored with a fractional AQI."""
-    return FlatModel(spark, data_dir).hourly
+    """Build and store the city-hour table: hourly means scored with a fractional AQI."""
+    return stored_result(FlatModel(spark, data_dir).hourly, "city_hourly_aqi")
 
 
 def city_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City-day table: rounded daily means of hourly means, scored again."""
-    return FlatModel(spark, data_dir).daily
+    """Build and store the city-day table, partitioned by date: rounded means of hourly means, scored again."""
+    return stored_result(FlatModel(spark, data_dir).daily, "city_daily_aqi", "measurement_date")
 
 
 def round_half_up_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +182,9 @@ def measurement_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export rows whose reading is junk text, and whether a winning file holds them."""
+    """Store the export rows whose reading is junk text, and whether a winning file holds them."""
     m = FlatModel(spark, data_dir)
-    return quality.reading_quarantine(m.feed, m.winners)
+    return stored_result(quality.reading_quarantine(m.feed, m.winners), "reading_quarantine")
 
 
 def unknown_pollutant_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,15 @@ record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.functions import decimal_text
 from airshed.schema import COORD_TYPE, RECORD_TEXT_FIELDS
 
-RECORDS_SCHEMA = T.StructType([
-    T.StructField("records", T.ArrayType(T.StructType(
-        [T.StructField(name, T.StringType()) for name in RECORD_TEXT_FIELDS])))
-])
-
 LINEAGE = ("_stg_file_name", "_stg_file_load_ts", "_stg_file_md5")
 
 
@@ -31,10 +28,25 @@ def flattened_records(documents: DataFrame) -> DataFrame:
             .select("id", "idx_record_ts", F.col("position").cast("int"), "rec"))
 
 
-def _field_text(c):
-    """Text of a field; an object or array value (compact JSON text) gives null."""
-    nested = (c.startswith("{") | c.startswith("[")) & F.try_parse_json(c).isNotNull()
-    return F.when(nested, F.lit(None).cast("string")).otherwise(c)
+def record_texts(documents: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per element of ``records``: columns ``keep``, ``position`` and the text of each field in ``names``.
+
+    Elements are cut out first and read one by one, so an element that is not an
+    object (its fields are null) never costs the document its other records.
+    """
+    elements = F.from_json("body", "records array<string>")["records"]
+    fields = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return (documents.select(*keep, F.posexplode(elements).alias("position", "_element"))
+            .select(*keep, "position", "_element", F.from_json("_element", fields).alias("_record"))
+            .select(*keep, "position", *[_field_text(name).alias(name) for name in names]))
+
+
+def _field_text(name: str) -> Column:
+    """Text of a record's field; an object or array gives null, text that only looks like one stays."""
+    text = F.col(f"_record.{name}")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("_element"), f"$.{name}", "variant"))
+    nested = text.rlike(r"^[\[{]") & (F.coalesce(kind, F.lit("")) != "STRING")
+    return F.when(nested, F.lit(None).cast("string")).otherwise(text)
 
 
 def typed_readings(documents: DataFrame, keep_position: bool = True) -> DataFrame:
@@ -45,13 +57,7 @@ def typed_readings(documents: DataFrame, keep_position: bool = True) -> DataFram
     (from the first record) and lineage.
     """
     carried = [c for c in ("_copy_data_ts",) if c in documents.columns]
-    parsed = documents.select("id", "idx_record_ts", *LINEAGE, *carried,
-                              F.from_json("body", RECORDS_SCHEMA).alias("doc"))
-    exploded = parsed.select("id", "idx_record_ts", *LINEAGE, *carried,
-                             F.posexplode("doc.records").alias("position", "r"))
-    texts = exploded.select(
-        "id", "idx_record_ts", "position", *LINEAGE, *carried,
-        *[_field_text(F.col(f"r.{name}")).alias(name) for name in RECORD_TEXT_FIELDS])
+    texts = record_texts(documents, ["id", "idx_record_ts", *LINEAGE, *carried], RECORD_TEXT_FIELDS)
     cols = [
         "id", "idx_record_ts",
         *([F.col("position").cast("int").alias("position")] if keep_position else []),

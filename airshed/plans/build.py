@@ -22,6 +22,10 @@ from airshed.plans.layers import DATE_PART, Layers, read_dated, read_or_none, wr
 from airshed.schema import LOCATION
 from airshed.sources.raw import raw_table
 
+CITY_DAY_SCHEMA = """measurement_date date, country string, state string, city string, pm25_avg bigint,
+    pm10_avg bigint, so2_avg bigint, no2_avg bigint, nh3_avg bigint, co_avg bigint, o3_avg bigint,
+    prominent_pollutant string, aqi bigint"""
+
 STAGES = ("cleaned", "transformed", "all")
 
 
@@ -38,8 +42,9 @@ def changed_location_dates(spark: SparkSession, layers: Layers) -> list:
     the per-date location table now gives.
     """
     old = read_or_none(spark, layers.location_dim)
-    if old is None:
-        return []
+    if old is None:  # a stop while it was written: any date may be affected
+        every = spark.read.parquet(layers.location_days).select(DATE_PART).distinct()
+        return sorted(r[DATE_PART] for r in every.collect())
     new = location_dimension(spark.read.parquet(layers.location_days))
     cols = ["location_pk", *LOCATION]
     changed = (old.select(*cols).exceptAll(new.select(*cols))
@@ -58,7 +63,8 @@ def refresh_layers(spark: SparkSession, layers: Layers, dates=None, through: str
     ``through`` stops after the cleaned or transformed table. With ``dates``
     only those partitions are replaced; the location dimension is rebuilt from
     its per-date table, and the city roll-ups are also rebuilt for every date
-    whose location keys changed. Returns the dates whose roll-ups were rebuilt.
+    whose location keys changed. The location dimension is written last: until
+    then a stopped refresh finds the same changed keys when it runs again. Returns the dates whose roll-ups were rebuilt.
     """
     if through not in STAGES:
         raise ValueError(f"through must be one of {STAGES}")
@@ -86,17 +92,17 @@ def refresh_layers(spark: SparkSession, layers: Layers, dates=None, through: str
     rollup_dates = None
     if dates is not None:
         rollup_dates = sorted(set(dates) | set(changed_location_dates(spark, layers)))
-    (location_dimension(spark.read.parquet(layers.location_days))
-     .write.mode("overwrite").parquet(layers.location_dim))
+    locations = location_dimension(spark.read.parquet(layers.location_days))
 
     fact = read_dated(spark, layers.fact, rollup_dates).select(*FACT_COLUMNS)
     day_dim = read_dated(spark, layers.date_dim, rollup_dates).select(*DATE_DIM_COLUMNS)
-    star = star_join(fact, day_dim, spark.read.parquet(layers.location_dim))
+    star = star_join(fact, day_dim, locations)
     hourly = city_hourly_aqi(city_hour_means(star))
     write_dated(_with_date(hourly, "measurement_time"), layers.city_hour, replace_all)
 
     hourly_back = read_dated(spark, layers.city_hour, rollup_dates).drop(DATE_PART)
     write_dated(city_daily_aqi(hourly_back), layers.city_day, replace_all)
+    locations.write.mode("overwrite").parquet(layers.location_dim)
     return rollup_dates if rollup_dates is not None else []
 
 
@@ -107,8 +113,10 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 
 
 def city_day_table(spark: SparkSession, layers: Layers) -> DataFrame:
-    """The stored city-day table with its date as a column."""
-    df = spark.read.parquet(layers.city_day)
+    """The stored city-day table with its date as a column; no rows if nothing was built yet."""
+    df = read_or_none(spark, layers.city_day)
+    if df is None:
+        df = spark.createDataFrame([], CITY_DAY_SCHEMA)
     cols = ["measurement_date", "country", "state", "city", "pm25_avg", "pm10_avg", "so2_avg",
             "no2_avg", "nh3_avg", "co_avg", "o3_avg", "prominent_pollutant", "aqi"]
     return df.select(*cols)

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.session import new_work_dir
+
 DATE_PART = "measurement_date"
 
 
@@ -78,8 +80,14 @@ def write_dated(df: DataFrame, path: str, replace_all: bool, part: str = DATE_PA
 
     ``replace_all`` replaces the whole table; otherwise only the partitions
     present in ``df`` are replaced and every other date is left as it is.
+    Replacing a whole table removes its files before the new rows are computed,
+    so those are stored elsewhere first: a failing build leaves the old table.
     """
     mode = "static" if replace_all else "dynamic"
+    if replace_all and read_or_none(df.sparkSession, path) is not None:
+        staged = new_work_dir(df.sparkSession, "rebuilt")
+        df.write.parquet(staged)
+        df = df.sparkSession.read.schema(df.schema).parquet(staged)
     (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
        .partitionBy(part).parquet(path))
 

@@ -90,11 +90,6 @@ def snapshot_landing(spark: SparkSession, snapshots: DataFrame, root: str) -> Da
      .write.mode("append").partitionBy("landing_day").parquet(f"{root}/{LANDING_LOG}"))
     docs = snapshots.select(
         landing_names("fetched_at")["landed_name"].alias("file_name"), "body", "uploaded_at")
-    # Few input splits means a small input: spread it over the cores so files
-    # are compressed in parallel. Inputs with many splits are written in place.
-    cores = spark.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        docs = docs.repartition(cores)
     (docs.mapInPandas(_write_documents(root), "file_name string, compressed_bytes long")
          .write.format("noop").mode("overwrite").save())
     return manifest
@@ -126,14 +121,21 @@ def snapshot_file_inventory(spark: SparkSession, root: str, glob: str = LANDED_G
     """Landed files below ``root`` matching ``glob``: ``path, length, modification_time``.
 
     Uses the binary file source with the content column pruned, so only file
-    listings are read.
+    listings are read. The time is the exact upload time of the landing log, and
+    the file system's only for files without an entry there.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob)
              .load(root))
-    return files.select(
+    listed = files.select(
         landed_relative_path(F.col("path")).alias("path"),
         F.col("length").cast("bigint").alias("length"),
         F.col("modificationTime").alias("modification_time"),
     )
+    log = landing_log(spark, root)
+    if log is None:
+        return listed
+    uploads = log.select(F.col("file_name").alias("path"), "uploaded_at")
+    return listed.join(uploads, "path", "left").select(
+        "path", "length", F.coalesce("uploaded_at", "modification_time").alias("modification_time"))

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions import is_integer_text, load_id, parse_snapshot_time
+from airshed.functions import is_integer_text, load_id, parse_snapshot_time, single_json_value
 from airshed.operators.joins import broadcast_if_small
 
 # JSON allows these characters before the opening brace of an object.
@@ -26,6 +26,11 @@ RAW_COLUMNS = ("id", "idx_record_ts", "json_data", "record_count", "json_version
                "_stg_file_name", "_stg_file_load_ts", "_stg_file_md5", "_copy_data_ts")
 
 
+# Columns of the stored raw table.
+STORED_SCHEMA = """id bigint, idx_record_ts timestamp_ntz, record_count bigint, json_version string, n_records bigint,
+    body string, _stg_file_name string, _stg_file_load_ts timestamp, _stg_file_md5 string, _copy_data_ts timestamp,
+    snapshot_date date"""
+
 HEADER_COLUMNS = ("idx_record_ts", "record_count", "json_version", "n_records")
 
 
@@ -35,18 +40,16 @@ def with_header(df: DataFrame, body: str = "body") -> DataFrame:
     ``idx_record_ts`` comes from the first record only; ``record_count`` is the
     declared ``total`` (number or text) when it is an integer; ``n_records`` is
     the actual length of the ``records`` array; ``reject_reason`` is null for a
-    valid document. The text is parsed once into a column that the later
-    steps read, so each document is parsed a single time.
+    valid document. The fields pass through a one-row ``inline``, which keeps the
+    optimizer from moving a later filter, and with it a second parse, below this step.
     """
-    parsed = df.withColumn("_doc", F.try_parse_json(F.col(body)))
-    fields = parsed.withColumns({
-        "is_object": F.col("_doc").isNotNull() & F.col(body).rlike(OBJECT_START),
-        "n_records": F.array_size(
-            F.try_variant_get("_doc", "$.records", "array<variant>")).cast("bigint"),
-        "_first_update": F.try_variant_get("_doc", "$.records[0].last_update", "string"),
-        "_total": F.try_variant_get("_doc", "$.total", "string"),
-        "json_version": F.try_variant_get("_doc", "$.version", "string"),
-    })
+    parsed = df.withColumn("_doc", single_json_value(F.col(body)))
+    fields = parsed.select(*df.columns, F.inline(F.array(F.struct(
+        (F.col("_doc").isNotNull() & F.col(body).rlike(OBJECT_START)).alias("is_object"),
+        F.array_size(F.try_variant_get("_doc", "$[0].records", "array<variant>")).cast("bigint").alias("n_records"),
+        F.try_variant_get("_doc", "$[0].records[0].last_update", "string").alias("_first_update"),
+        F.try_variant_get("_doc", "$[0].total", "string").alias("_total"),
+        F.try_variant_get("_doc", "$[0].version", "string").alias("json_version")))))
     typed = fields.withColumns({
         "idx_record_ts": parse_snapshot_time("_first_update"),
         "record_count": F.when(is_integer_text("_total"), F.col("_total").try_cast("bigint")),
@@ -58,7 +61,7 @@ def with_header(df: DataFrame, body: str = "body") -> DataFrame:
         .when(F.col("record_count").isNull(), F.lit("no_total"))
         .when(F.col("json_version").isNull(), F.lit("no_version"))
     )
-    return typed.withColumn("reject_reason", reason).drop("_doc", "_first_update", "_total")
+    return typed.withColumn("reject_reason", reason).drop("_first_update", "_total")
 
 
 def snapshot_header(snapshots: DataFrame) -> DataFrame:
@@ -94,8 +97,10 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def raw_table(spark: SparkSession, raw_path: str, with_body: bool = False) -> DataFrame:
-    """The stored raw table with ``json_data`` parsed from the document text."""
-    raw = spark.read.parquet(raw_path)
+    """The stored raw table with ``json_data`` parsed from the document text; no rows if none was loaded yet."""
+    raw = _read_or_none(spark, raw_path)
+    if raw is None:
+        raw = spark.createDataFrame([], STORED_SCHEMA)
     cols = [c if c != "json_data" else F.parse_json("body").alias("json_data") for c in RAW_COLUMNS]
     if with_body:
         cols = cols + ["n_records", "body", "snapshot_date"]

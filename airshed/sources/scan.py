@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions import single_json_value
 from airshed.operators.joins import broadcast_if_small
 from airshed.sources.landing import LANDED_GLOB, landed_relative_path, landing_log
 
@@ -86,5 +87,5 @@ def snapshot_json_scan(spark: SparkSession, root: str, load_ts=None) -> DataFram
     ``json_data`` is null when the body is not one valid JSON value (cut off, empty).
     """
     scanned = with_lineage(read_landed_text(spark, root), landing_log(spark, root), load_ts)
-    return scanned.select("file_name", F.try_parse_json("body").alias("json_data"),
+    return scanned.select("file_name", F.try_variant_get(single_json_value(F.col("body")), "$[0]", "variant").alias("json_data"),
                           "file_load_ts", "file_md5", "copy_ts")
