@@ -121,7 +121,7 @@ def links_between(codes: DataFrame, max_distance: int, shard_rows: int) -> DataF
                .select("turn", "lead", "turned", "code"))
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turned_codes, own in stretches(batches, shard_rows):
+        for turned_codes, own in stretches(batches, shard_rows, keys=2):
             if not len(own):
                 continue
             groups = Groups(len(own))
@@ -133,30 +133,30 @@ def links_between(codes: DataFrame, max_distance: int, shard_rows: int) -> DataF
     return ordered.mapInArrow(connect, "a long, b long")
 
 
-def stretches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Last two columns of sorted ``batches`` in parts of about ``rows``, cut only where the first two change.
+def stretches(batches: Iterator[pa.RecordBatch], rows: int, keys: int) -> Iterator[np.ndarray]:
+    """Sorted ``batches`` in parts of about ``rows``, cut only where the first ``keys`` columns change.
 
-    Rows whose first two values no other row has are left out.
+    Gives the last two columns of each part, without the rows whose keys no other row has.
     """
-    held = np.zeros((4, 0), np.int64)
+    held = None
     for batch in batches:
-        held = np.concatenate([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
+        more = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
+        held = more if held is None else np.concatenate([held, more], axis=1)
         if held.shape[1] > rows:
-            cuts = np.flatnonzero((held[:2, 1:] != held[:2, :-1]).any(axis=0)) + 1
+            cuts = np.flatnonzero((held[:keys, 1:] != held[:keys, :-1]).any(axis=0)) + 1
             start = 0
             for end in cuts:
                 if end - start >= rows or end == cuts[-1]:
-                    yield _shared(held[:, start:end])
+                    yield _shared(held[:, start:end], keys)
                     start = end
             held = held[:, start:]
-    if held.shape[1]:
-        yield _shared(held)
+    if held is not None and held.shape[1]:
+        yield _shared(held, keys)
 
 
-def _shared(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    same = (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)
-    kept = np.append(same, False) | np.append(False, same)
-    return rows[2, kept], rows[3, kept]
+def _shared(rows: np.ndarray, keys: int) -> np.ndarray:
+    same = (rows[:keys, 1:] == rows[:keys, :-1]).all(axis=0)
+    return rows[-2:, np.append(same, False) | np.append(False, same)]
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
