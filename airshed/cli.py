@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from airshed.jobs import flat, snapshots, streams
+from airshed.jobs import flat, snapshots, stored, streams
 
 # Jobs named after a scalar rule carry a suffix in the jobs module.
 _RENAMED = {
@@ -27,7 +27,7 @@ _RENAMED = {
 def jobs() -> dict:
     """Every named job of ``airshed.jobs``: name to function of ``(spark, data_dir)``."""
     found = {}
-    for module in (flat, snapshots, streams):
+    for module in (flat, snapshots, stored, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and not name.startswith("_")

@@ -157,7 +157,8 @@ def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.typed_readings(docs).select(*TYPED_COLUMNS)
 
 
-def _built(spark: SparkSession, data_dir: str, name: str, through: str) -> Layers:
+def built_layers(spark: SparkSession, data_dir: str, name: str, through: str) -> Layers:
+    """Land and load every snapshot, then build the stored tables up to ``through``."""
     run = loaded_run(spark, data_dir, name)
     refresh_layers(spark, run.layers, None, through)
     return run.layers
@@ -165,25 +166,25 @@ def _built(spark: SparkSession, data_dir: str, name: str, through: str) -> Layer
 
 def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, load and store the cleaned long table; return its rows."""
-    return read_layer(spark, _built(spark, data_dir, "cleaned_readings", "cleaned").cleaned)
+    return read_layer(spark, built_layers(spark, data_dir, "cleaned_readings", "cleaned").cleaned)
 
 
 def transformed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, load and store the wide station-hour table; return its rows."""
-    layers = _built(spark, data_dir, "transformed_readings", "transformed")
+    layers = built_layers(spark, data_dir, "transformed_readings", "transformed")
     return read_layer(spark, layers.transformed)
 
 
 def snapshot_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, stations, cities and files seen per snapshot time."""
-    layers = _built(spark, data_dir, "snapshot_station_counts", "cleaned")
+    layers = built_layers(spark, data_dir, "snapshot_station_counts", "cleaned")
     cleaned = read_layer(spark, layers.cleaned)
     return quality.snapshot_station_counts(cleaned, raw.raw_table(spark, layers.raw))
 
 
 def full_refresh_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, load and build every layer; returns the stored city-day table."""
-    layers = _built(spark, data_dir, "full_refresh_build", "all")
+    layers = built_layers(spark, data_dir, "full_refresh_build", "all")
     return city_day_table(spark, layers)
 
 

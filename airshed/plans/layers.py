@@ -88,6 +88,8 @@ def write_dated(df: DataFrame, path: str, replace_all: bool, part: str = DATE_PA
         staged = new_work_dir(df.sparkSession, "rebuilt")
         df.write.parquet(staged)
         df = df.sparkSession.read.schema(df.schema).parquet(staged)
+    # A date's rows meet in a few tasks, which write a few files; a heavy date is split.
+    df = df.hint("rebalance", F.col(part))
     (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
        .partitionBy(part).parquet(path))
 
