@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from array import array
 from functools import lru_cache
@@ -19,14 +20,16 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> tiktoken.Encoding:
-    """The encoder for a rank file, loaded once in each Python process."""
+    """The encoder for a rank file and the added tokens of the JSON file beside it, loaded once in each Python process."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as whole:
+        added = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(text: str | None, path: str) -> array:
-    """Ids of ``text`` (null: none), then id 0, which ends a document. Special tokens' names are plain text."""
-    ids = array("H", encoder(path).encode_ordinary(text) if text else ())
+    """Ids of ``text`` (null: none), then id 0, which ends a document. An added token's name gives its id."""
+    ids = array("H", encoder(path).encode(text, allowed_special="all") if text else ())
     ids.append(0)
     return ids

@@ -5,6 +5,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from airshed.llm.curve_packing import hilbert_keys, pack
+from airshed.llm.tokens import token_ids, vocabulary_path
 
 
 def test_neighbours_on_the_curve_are_neighbours_in_space():
@@ -14,6 +15,15 @@ def test_neighbours_on_the_curve_are_neighbours_in_space():
     assert (np.abs(np.diff(points[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_names_of_added_tokens_give_their_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts that hold the name of a control token.
+    for text in ("one  <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "a <|endoftext| > b", "it's<|endoftext|>'s"):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(token_ids(text, vocabulary_path())) == [*expected, 0]
+        assert (50256 in expected) == ("<|endoftext|>" in text)
+
+
 def test_pieces_give_back_every_document(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
