@@ -58,7 +58,7 @@ def curve_places(documents: list[np.ndarray]) -> np.ndarray:
 
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 1024,
-         tokenizer_dir: str | None = None) -> DataFrame:
+         tokenizer_dir: str | None = None, stretch_col: str | None = None) -> DataFrame:
     """Pieces of documents laid end to end in sequences of ``length`` tokens.
 
     Each row is a piece: ``doc_id``, ``start`` (the document's tokens before it), ``length``,
@@ -67,6 +67,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length
     text is that id alone, so no row is lost. Documents follow the Hilbert curve, ties by id. Each
     range of the curve is packed by one task and ends with the only sequence there that may be
     short. Many copies of one text share a place on the curve, and are dealt out by their ids.
+    With ``stretch_col``, a whole number, documents follow the curve only within each of its
+    values, and sequences are numbered in order of those.
     """
     path = vocabulary_path(tokenizer_dir)
 
@@ -77,8 +79,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length
                 ids = [token_ids(text, path) for text in part.column(1).to_pylist()]
                 places = curve_places([np.frombuffer(x, np.uint16).astype(np.uint32) for x in ids])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(places), pa.array([x.tobytes() for x in ids], pa.binary())],
-                    ["doc_id", "place", "ids"])
+                    [part.column(0), part.column(2), pa.array(places), pa.array([x.tobytes() for x in ids], pa.binary())],
+                    ["doc_id", "stretch", "place", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
@@ -100,9 +102,11 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length
                                                           strict=True)],
                     ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    tokenised = stored(rows.mapInArrow(tokenise, "doc_id long, place long, ids binary"), "tokens")
-    along = (tokenised.repartitionByRange(shuffle_partitions(docs), "place", "doc_id")
-             .sortWithinPartitions("place", "doc_id").select("doc_id", "ids"))
+    stretch = F.col(stretch_col) if stretch_col else F.lit(0)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       stretch.cast("long").alias("stretch"))
+    tokenised = stored(rows.mapInArrow(tokenise, "doc_id long, stretch long, place long, ids binary"), "tokens")
+    along = (tokenised.repartitionByRange(shuffle_partitions(docs), "stretch", "place", "doc_id")
+             .sortWithinPartitions("stretch", "place", "doc_id").select("doc_id", "ids"))
     return along.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, sequence_id long, "
                                  "offset long, ids binary")

@@ -112,13 +112,17 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, evenness: f
                        "n_chars", "block", slot.alias("slot"), F.col("before").alias("within"))
 
 
-def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """``docs`` sorted so that its sources are mixed to their target weights; see :func:`mix`.
+def with_places(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with its ``place`` (``slot``, ``within``) in the stream of :func:`mix`.
 
     Rows that repeat an id stand together, at the first one's place.
     """
     places = mix(docs, weights).groupBy("doc_id").agg(F.min(F.struct("slot", "within")).alias("place"))
     whole = docs.select("doc_id", F.struct("*").alias("row"))
-    placed = whole.join(places, whole["doc_id"].eqNullSafe(places["doc_id"])).select("row", "place")
-    return (placed.repartitionByRange(shuffle_partitions(docs), "place").sortWithinPartitions("place")
+    return whole.join(places, whole["doc_id"].eqNullSafe(places["doc_id"])).select("row", "place")
+
+
+def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+    """``docs`` sorted so that its sources are mixed to their target weights; see :func:`with_places`."""
+    return (with_places(docs, weights).repartitionByRange(shuffle_partitions(docs), "place").sortWithinPartitions("place")
             .select("row.*"))
