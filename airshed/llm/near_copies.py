@@ -39,15 +39,17 @@ def simhashes(texts: list[bytes | None], shingle_words: int = 3) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """Columns ``id`` and ``code`` (the SimHash as a signed long) for every row of ``docs``."""
+    """Columns ``id``, ``text_hash`` and ``code`` (the SimHash as a signed long) for every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = simhashes(batch.column(1).cast(pa.binary()).to_pylist(), shingle_words)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["id", "code"])
+            codes = simhashes(batch.column(2).cast(pa.binary()).to_pylist(), shingle_words)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(codes.view(np.int64))],
+                                                 ["id", "text_hash", "code"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, code long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                       F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, "id long, text_hash long, code long")
 
 
 def gray_rank(code: Column) -> Column:
@@ -169,6 +171,12 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     fingerprint zero, linked like any other. Rows with a null id are grouped too, but never
     name a group unless no other row is in it. An empty table gives an empty result.
     """
+    rows = _grouped(docs, id_col, text_col, shingle_words, max_distance, shard_rows)
+    return rows.select(F.col("id").alias("doc_id"), "code", "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
+             max_distance: int = 2, shard_rows: int = 8192) -> DataFrame:
     rows = stored(fingerprints(docs, id_col, text_col, shingle_words), "simhashes")
     nodes = stored(rows.groupBy("code").agg(F.min("id").alias("first")), "simhash-nodes")
     found = connected_components(links_between(nodes, max_distance, shard_rows))
@@ -176,14 +184,16 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .select("code", "first", F.coalesce("component", "code").alias("component")))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     named = placed.join(smallest, "component").select("code", "component_id")
-    return rows.join(named, "code").select(F.col("id").alias("doc_id"), "code", "component_id")
+    return rows.join(named, "code")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id.
 
-    Rows with a null id stay, since no id tells them apart. Of rows that repeat an id, all stay or none.
+    Rows with a null id stay, since no id tells them apart. Of rows that repeat both id and text, one
+    stays. If the smallest id of a group stands at several different texts in it, all of those stay.
     """
-    groups = near_copy_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    groups = _grouped(docs, shingle_words=shingle_words, max_distance=max_distance)
+    gone = groups.where("id != component_id").select("id", "text_hash").distinct()
+    kept = docs.join(gone, (docs["doc_id"] == gone["id"]) & (F.xxhash64(docs["text"]) == gone["text_hash"]), "left_anti")
+    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id IS NULL"))

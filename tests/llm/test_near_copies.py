@@ -53,3 +53,12 @@ def test_groups_equal_those_of_all_pairs(spark, data_root):
         smallest[group[c]] = min(doc_id, smallest.get(group[c], doc_id))
     assert {r.doc_id: r.component_id for r in rows} == {d: smallest[group[c]] for d, c in code.items()}
     assert {r[0] for r in drop_near_copies(docs).select("doc_id").collect()} == set(smallest.values())
+
+
+def test_only_the_copies_go_where_ids_repeat(spark):
+    # Made-up rows: id 2 stands at a copy and at a text of its own, id 3 twice at one text.
+    rows = [(1, "the first text of these"), (2, "the first text of these"), (2, "nothing like it stands anywhere"),
+            (3, "a row that is there twice"), (3, "a row that is there twice"), (None, "the first text of these")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS id", "'y' AS text_hash")
+    found = [(r.doc_id, r.text) for r in drop_near_copies(docs).collect()]
+    assert sorted(found, key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
