@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import (curve_packing, language_id, line_dedup, near_copies, sharding, source_mixing, top_k_search,
-                         toxicity)
+                         toxicity, warc, whitening)
+from airshed.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +64,20 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best matches by inner product of every fiftieth vector among all vectors."""
     vectors = _table(spark, sf_dir, "embeddings").select("vec_id", top_k_search.quantised(F.col("embedding")).alias("weights"))
     return top_k_search.search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, each with unit variance."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    fitted = whitening.fit(vectors)
+    found = whitening.whiten(vectors, fitted)
+    error = whitening.identity_error(vectors, fitted) if fitted else None
+    return found.select("vec_id", "component", F.lit(fitted and fitted.n).cast("long").alias("n"), "deviation", "whitened",
+                        "explained", F.lit(error).cast("double").alias("identity_error"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What WARC archives of all pages hold of each, read back after writing them."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, sf_dir, "pages"), path)
+    return warc.page_digests(warc.read_records(spark, path))
