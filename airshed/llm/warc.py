@@ -122,22 +122,22 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def reachable(links: DataFrame) -> DataFrame:
-    """The rows of ``links`` (``file``, ``at``, ``leaves``) on the chain from offset 0 of their file.
+    """The rows of ``links`` (``file``, ``at``, ``leaves``) at which the chain from offset 0 of their file enters a split.
 
     Pointer jumping: each round doubles the length of all jumps, so that a file of n splits
-    takes about log2(n) rounds.
+    takes about log2(n) rounds. Only candidates that another split leads to take part.
     """
     targets = links.select("file", F.col("leaves").alias("at")).distinct()
-    jumps = stored(links.join(targets, ["file", "at"], "left_semi").union(links.where("at = 0"))
-                   .select("file", "at", "leaves").distinct(), "jumps")
-    reached = links.where("at = 0").select("file", "at").distinct()
+    entries = stored(links.where("at > 0").join(targets, ["file", "at"], "left_semi").union(links.where("at = 0")), "split-entries")
+    jumps = entries.select("file", "at", "leaves")
+    reached = entries.where("at = 0").select("file", "at")
     known = reached.count()
     while True:
         further = reached.join(jumps, ["file", "at"]).select("file", F.col("leaves").alias("at"))
-        further = further.join(links.select("file", "at"), ["file", "at"], "left_semi")
+        further = further.join(entries, ["file", "at"], "left_semi")
         reached = stored(reached.union(further).distinct(), "reached")
         if (now := reached.count()) == known:
-            return links.join(reached, ["file", "at"], "left_semi")
+            return entries.join(reached, ["file", "at"], "left_semi")
         known = now
         ends = jumps.select("file", F.col("at").alias("leaves"), F.col("leaves").alias("far"))
         jumps = stored(jumps.join(ends, ["file", "leaves"]).select("file", "at", F.col("far").alias("leaves")), "jumps")
@@ -229,7 +229,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     absolute = stored(links.drop("size").join(splits.select("file", "split", "base"), ["file", "split"]).select(
         "file", "split", "file_size", (F.col("at") + base).alias("at"), (F.col("leaves") + base).alias("leaves"),
         (F.col("last") + base).alias("last")), "record-chains")
-    entries = stored(reachable(absolute).withColumnRenamed("at", "entry"), "record-entries")
+    entries = stored(reachable(absolute).withColumnRenamed("at", "entry"), "true-entries")
     damaged = (absolute.select("file").distinct()
                .join(entries.where("leaves = file_size").select("file"), "file", "left_anti").count())
     if damaged:
