@@ -128,7 +128,7 @@ def reachable(links: DataFrame) -> DataFrame:
     takes about log2(n) rounds. Only candidates that another split leads to take part.
     """
     targets = links.select("file", F.col("leaves").alias("at")).distinct()
-    entries = stored(links.where("at > 0").join(targets, ["file", "at"], "left_semi").union(links.where("at = 0")), "split-entries")
+    entries = stored(links.where("at > 0").join(targets, ["file", "at"], "left_semi").unionByName(links.where("at = 0")), "split-entries")
     jumps = entries.select("file", "at", "leaves")
     reached = entries.where("at = 0").select("file", "at")
     known = reached.count()
