@@ -166,19 +166,19 @@ def built_layers(spark: SparkSession, data_dir: str, name: str, through: str) ->
 
 def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, load and store the cleaned long table; return its rows."""
-    return read_layer(spark, built_layers(spark, data_dir, "cleaned_readings", "cleaned").cleaned)
+    return read_layer(spark, built_layers(spark, data_dir, "cleaned_readings", "cleaned"), "cleaned")
 
 
 def transformed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, load and store the wide station-hour table; return its rows."""
     layers = built_layers(spark, data_dir, "transformed_readings", "transformed")
-    return read_layer(spark, layers.transformed)
+    return read_layer(spark, layers, "transformed")
 
 
 def snapshot_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, stations, cities and files seen per snapshot time."""
     layers = built_layers(spark, data_dir, "snapshot_station_counts", "cleaned")
-    cleaned = read_layer(spark, layers.cleaned)
+    cleaned = read_layer(spark, layers, "cleaned")
     return quality.snapshot_station_counts(cleaned, raw.raw_table(spark, layers.raw))
 
 

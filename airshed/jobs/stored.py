@@ -46,13 +46,13 @@ def city_aqi_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured, missing and unreadable values behind each city's day."""
     layers = built_layers(spark, data_dir, "city_day_coverage", "cleaned")
-    return reports.city_day_coverage(read_layer(spark, layers.cleaned))
+    return reports.city_day_coverage(read_layer(spark, layers, "cleaned"))
 
 
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell in which a known station delivered no value."""
     layers = built_layers(spark, data_dir, "station_outages", "cleaned")
-    return reports.station_outages(read_layer(spark, layers.cleaned))
+    return reports.station_outages(read_layer(spark, layers, "cleaned"))
 
 
 def reporting_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.plans.build import read_layer
+from airshed.plans.build import read_layer, refresh_layers
 from airshed.plans.incremental import even_upload_bounds, upload_batches
 from airshed.plans.layers import Layers
+from airshed.plans.versions import current_version
 from airshed.session import new_work_dir
 from airshed.sources import landing, raw
 from airshed.sources.tables import read_table
@@ -38,4 +39,6 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str, n_batches: int =
 def stream_city_hourly(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
     """City-hour table kept current by the file stream as snapshots land in batches."""
     layers = _stream_batches(spark, data_dir, "stream_city_hourly", True, n_batches)
-    return read_layer(spark, layers.city_hour)
+    if current_version(spark, layers) is None:  # no landed file was valid
+        refresh_layers(spark, layers)
+    return read_layer(spark, layers, "city_hour")

@@ -4,7 +4,9 @@ Layers follow the feed's staging model: ``stage`` (raw documents and rejects),
 ``clean`` (long and wide readings) and ``consumption`` (star schema and city
 roll-ups). Every derived table except the location dimension is partitioned
 by ``measurement_date`` (the raw table by ``snapshot_date``), so a refresh
-rewrites only the dates it touches and serving queries prune by date.
+rewrites only the dates it touches and serving queries prune by date. The
+folders of derived tables hold one folder for each build
+(:mod:`airshed.plans.versions`).
 """
 
 from __future__ import annotations
@@ -13,11 +15,20 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from airshed.session import new_work_dir
 
 DATE_PART = "measurement_date"
+# Derived tables and their folders below the root.
+DERIVED = {
+    "cleaned": "clean/cleaned_aqi",
+    "transformed": "clean/transformed_aqi",
+    "date_dim": "consumption/date_dim",
+    "location_days": "consumption/location_dim_by_date",
+    "location_counts": "consumption/location_counts",
+    "location_dim": "consumption/location_dim",
+    "fact": "consumption/aqi_fact",
+    "city_hour": "consumption/aqi_city_per_hr",
+    "city_day": "consumption/aqi_city_per_day",
+}
 
 
 @dataclass(frozen=True)
@@ -38,68 +49,19 @@ class Layers:
     def quarantine(self) -> str:
         return f"{self.root}/stage/raw_aqi_rejects"
 
-    @property
-    def cleaned(self) -> str:
-        return f"{self.root}/clean/cleaned_aqi"
-
-    @property
-    def transformed(self) -> str:
-        return f"{self.root}/clean/transformed_aqi"
-
-    @property
-    def date_dim(self) -> str:
-        return f"{self.root}/consumption/date_dim"
-
-    @property
-    def location_days(self) -> str:
-        return f"{self.root}/consumption/location_dim_by_date"
-
-    @property
-    def location_dim(self) -> str:
-        return f"{self.root}/consumption/location_dim"
-
-    @property
-    def fact(self) -> str:
-        return f"{self.root}/consumption/aqi_fact"
-
-    @property
-    def city_hour(self) -> str:
-        return f"{self.root}/consumption/aqi_city_per_hr"
+    def path(self, table: str) -> str:
+        """The folder of a derived table, with a folder for each build in it."""
+        return f"{self.root}/{DERIVED[table]}"
 
     @property
-    def city_day(self) -> str:
-        return f"{self.root}/consumption/aqi_city_per_day"
+    def versions(self) -> str:
+        return f"{self.root}/versions"
 
     @property
     def refresh_log(self) -> str:
         return f"{self.root}/stage/refresh_log"
 
 
-def write_dated(df: DataFrame, path: str, replace_all: bool, part: str = DATE_PART) -> None:
-    """Write a date-partitioned table.
-
-    ``replace_all`` replaces the whole table; otherwise only the partitions
-    present in ``df`` are replaced and every other date is left as it is.
-    Replacing a whole table removes its files before the new rows are computed,
-    so those are stored elsewhere first: a failing build leaves the old table.
-    """
-    mode = "static" if replace_all else "dynamic"
-    if replace_all and read_or_none(df.sparkSession, path) is not None:
-        staged = new_work_dir(df.sparkSession, "rebuilt")
-        df.write.parquet(staged)
-        df = df.sparkSession.read.schema(df.schema).parquet(staged)
-    # A date's rows meet in a few tasks, which write a few files; a heavy date is split.
-    df = df.hint("rebalance", F.col(part))
-    (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-       .partitionBy(part).parquet(path))
-
-
-def read_dated(spark: SparkSession, path: str, dates=None, part: str = DATE_PART) -> DataFrame:
-    """Read a date-partitioned table, pruned to ``dates`` when given."""
-    df = spark.read.parquet(path)
-    return df if dates is None else df.where(F.col(part).isin(list(dates)))
-
-
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

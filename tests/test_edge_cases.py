@@ -12,6 +12,7 @@ from airshed.operators.model import aqi_fact_table, date_dimension, location_dim
 from airshed.operators.rollups import city_daily_aqi, city_hourly_aqi
 from airshed.plans.incremental import land_and_load
 from airshed.plans.layers import Layers
+from airshed.plans.versions import current_version
 from airshed.plans.build import read_layer, refresh_layers
 from airshed.schema import SCORE_MEASURES
 
@@ -57,11 +58,11 @@ def test_serving_with_apostrophes_and_display_names(spark, scratch_dir):
     layers = Layers(scratch_dir)
     land_and_load(spark, layers, snaps)
     refresh_layers(spark, layers)
-    cleaned = read_layer(spark, layers.cleaned)
+    cleaned = read_layer(spark, layers, "cleaned")
     # Every record takes the first record's time, whatever its own last_update says.
     assert {r.idx_record_ts for r in cleaned.collect()} == {dt.datetime(2024, 3, 1, 11)}
-    fact, dates, locs = (spark.read.parquet(layers.fact), read_layer(spark, layers.date_dim),
-                         read_layer(spark, layers.location_dim))
+    fact, dates, locs = (current_version(spark, layers).read("fact"), read_layer(spark, layers, "date_dim"),
+                         read_layer(spark, layers, "location_dim"))
     trend = serving.station_day_trend(fact, dates, locs, "Tamil Nadu", "Alpha", name, dt.date(2024, 3, 1))
     row = trend.first()
     assert (row.station, row.pm25_avg, row.co_avg, row.o3_avg, row.aqi) == (name, 11, 66, 77, 77)

@@ -10,6 +10,7 @@ from airshed.operators import serving
 from airshed.plans.build import read_layer, refresh_layers
 from airshed.plans.incremental import land_and_load
 from airshed.plans.layers import Layers
+from airshed.plans.versions import current_version
 from airshed.schema import SCORE_MEASURES
 from tests import golden
 
@@ -30,16 +31,16 @@ def built(spark, tmp_path_factory):
 def test_raw_and_cleaned_counts(spark, built):
     _, layers = built
     assert spark.read.parquet(layers.raw).count() == 3
-    cleaned = read_layer(spark, layers.cleaned)
+    cleaned = read_layer(spark, layers, "cleaned")
     assert cleaned.count() == 23
     assert cleaned.where("pollutant_avg = '999'").count() == 0
 
 
 def test_dimensions(spark, built):
     _, layers = built
-    dates = read_layer(spark, layers.date_dim)
+    dates = read_layer(spark, layers, "date_dim")
     assert sorted(r.aqi_hour for r in dates.collect()) == [12, 24]
-    locs = read_layer(spark, layers.location_dim).collect()
+    locs = read_layer(spark, layers, "location_dim").collect()
     assert len(locs) == 3
     assert {r.state for r in locs} == {"Tamil Nadu", "Delhi"}
     assert {r.latitude for r in locs} == {Decimal("13.0000001"), Decimal("13.1000000"),
@@ -48,13 +49,13 @@ def test_dimensions(spark, built):
 
 def test_fact_rows(spark, built):
     _, layers = built
-    wide = read_layer(spark, layers.transformed)
+    wide = read_layer(spark, layers, "transformed")
     from airshed.operators.model import scored_readings
     got = {(r.station, r.measurement_time.hour):
            (tuple(r[m] for m in SCORE_MEASURES), r.prominent_pollutant, r.aqi)
            for r in scored_readings(wide).collect()}
     assert got == golden.FACT
-    assert read_layer(spark, layers.fact).count() == 5
+    assert read_layer(spark, layers, "fact").count() == 5
 
 
 def test_city_hours(spark, built):
@@ -62,13 +63,13 @@ def test_city_hours(spark, built):
     got = {(r.city, r.measurement_time.hour):
            (tuple(format(r[m].normalize(), "f") for m in SCORE_MEASURES), r.prominent_pollutant,
             format(r.aqi.normalize(), "f"))
-           for r in read_layer(spark, layers.city_hour).collect()}
+           for r in read_layer(spark, layers, "city_hour").collect()}
     assert got == golden.HOUR
 
 
 def test_city_days(spark, built):
     _, layers = built
-    rows = spark.read.parquet(layers.city_day).collect()
+    rows = current_version(spark, layers).read("city_day").collect()
     got = {r.city: (tuple(r[m] for m in SCORE_MEASURES), r.prominent_pollutant, r.aqi) for r in rows}
     assert got == golden.DAY_ROWS
     assert {r.measurement_date for r in rows} == {golden.DAY}
@@ -76,9 +77,9 @@ def test_city_days(spark, built):
 
 def test_latest_map_and_trend(spark, built):
     _, layers = built
-    fact = spark.read.parquet(layers.fact)
-    dates = read_layer(spark, layers.date_dim)
-    locs = read_layer(spark, layers.location_dim)
+    fact = current_version(spark, layers).read("fact")
+    dates = read_layer(spark, layers, "date_dim")
+    locs = read_layer(spark, layers, "location_dim")
     points = {(r.latitude, r.aqi, r.color) for r in serving.latest_station_map(fact, dates, locs).collect()}
     assert points == {(13.0000001, 101, "#FFFF00"), (28.6, 0, "#00B150")}
     trend = serving.station_day_trend(fact, dates, locs, "Tamil Nadu", "Alpha", "A", golden.DAY)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from airshed.operators.flatten import typed_readings
 from airshed.operators.quality import dropped_station_report
-from airshed.plans import build
+from airshed.jobs import snapshots, stored, streams
+from airshed.plans import build, versions
 from airshed.plans.incremental import apply_batch, late_correction_refresh
-from airshed.plans.layers import Layers, write_dated
+from airshed.plans.layers import Layers
+from airshed.plans.versions import current_version
 from airshed.sources.raw import raw_table, with_header
 from tests.test_refresh import assert_same_tables
 
@@ -72,15 +74,67 @@ def test_correction_with_nothing_before_it(spark, scratch_dir):
     assert [(r.city, r.change) for r in changes] == [("X", "added")]
 
 
-def test_failed_rebuild_keeps_the_table(spark, scratch_dir):
+def test_readers_see_whole_versions_only(spark, scratch_dir):
+    layers = Layers(scratch_dir)
     days = spark.range(3).select("id", F.expr("date'2024-03-01' + int(id)").alias("measurement_date"))
-    write_dated(days, f"{scratch_dir}/t", True)
+
+    def seen():
+        return {name: sorted(tuple(r) for r in current_version(spark, layers).read(name).collect()) for name in ("fact", "date_dim")}
+
+    first = versions.Build(spark, layers)
+    first.write("fact", days)
+    assert current_version(spark, layers) is None
+    first.write("date_dim", days)
+    first.publish()
+    old, reader = seen(), current_version(spark, layers)
+    assert [r[0] for r in old["fact"]] == [0, 1, 2]
+
+    dates = [dt.date(2024, 3, 2), dt.date(2024, 3, 3)]
+    later = days.where("id = 1").withColumn("id", F.lit(9).cast("long"))
+    second = versions.Build(spark, layers, dates)
+    second.write("fact", later)
     with pytest.raises(PySparkException):
-        write_dated(days.withColumn("id", F.when(F.col("id") < 2, F.col("id")).otherwise(
-            F.raise_error("bad value").cast("long"))), f"{scratch_dir}/t", True)
-    assert spark.read.parquet(f"{scratch_dir}/t").count() == 3
-    write_dated(days.where("id = 1"), f"{scratch_dir}/t", True)
-    assert [r.id for r in spark.read.parquet(f"{scratch_dir}/t").collect()] == [1]
+        second.write("date_dim", days.withColumn("id", F.raise_error("bad value").cast("long")))
+    assert seen() == old  # the build stopped
+    third = versions.Build(spark, layers, dates)
+    third.write("fact", later)
+    third.write("date_dim", later)
+    assert seen() == old
+    third.publish()
+    assert [r[0] for r in seen()["fact"]] == [0, 9] and seen()["fact"] == seen()["date_dim"]
+    assert [r[0] for r in current_version(spark, layers).read("fact", dates).collect()] == [9]
+    assert reader.read("fact").count() == 3  # who began with the old version keeps it
+
+
+def test_one_date_is_refreshed_without_reading_all_locations(spark, scratch_dir, monkeypatch):
+    step, whole = Layers(f"{scratch_dir}/step"), Layers(f"{scratch_dir}/whole")
+    # Station B leaves day 1 with the third file; C shares the coordinates of A.
+    files = [snapshot(1, 1, [reading(1, "X", "A"), reading(1, "X", "B", latitude="11.5")]), snapshot(2, 2, [reading(2, "X", "A")]),
+             snapshot(3, 1, [reading(1, "X", "A", "70")]), snapshot(4, 3, [reading(3, "X", "A"), reading(3, "Y", "C")])]
+    read, asked = versions.Version.read, []
+    monkeypatch.setattr(versions.Version, "read", lambda self, name, dates=None: asked.append((name, dates)) or read(self, name, dates))
+    scans = []
+    for file in files:
+        asked.clear()
+        apply_batch(spark, step, fetched(spark, file))
+        scans.append(("location_days", None) in asked)
+    assert scans == [True, False, False, True]  # the first build reads its only dates, the last one looks for other dates of A
+    apply_batch(spark, whole, fetched(spark, *files))
+    assert_same_tables(spark, step, whole)
+    assert {r.station for r in build.read_layer(spark, step, "location_dim").collect()} == {"A", "C"}
+
+
+NO_ROWS = [snapshots.cleaned_readings, snapshots.transformed_readings, snapshots.full_refresh_build, snapshots.snapshot_station_counts,
+           stored.dashboard_menu, stored.stored_station_day_trend, stored.city_day_trend, stored.city_aqi_calendar,
+           stored.city_day_coverage, stored.station_outages, stored.reporting_latency, streams.stream_city_hourly]
+
+
+@pytest.mark.parametrize("job", NO_ROWS, ids=lambda job: job.__name__)
+def test_jobs_without_a_valid_snapshot(spark, scratch_dir, job):
+    at = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    fetched(spark, (1, at, at, "{"), (2, at, at + dt.timedelta(hours=1), "")).write.parquet(f"{scratch_dir}/snapshot_files.parquet")
+    result = job(spark, scratch_dir)
+    assert result.collect() == [] and len(result.columns) > 3
 
 
 @pytest.mark.parametrize("step", ["city_hour_means", "city_daily_aqi"])

@@ -19,7 +19,7 @@ LOAD_TIMES = ("_copy_data_ts",)
 
 
 def table_rows(spark, layers, name):
-    df = read_layer(spark, getattr(layers, name))
+    df = read_layer(spark, layers, name)
     return rows_of(df.drop(*[c for c in LOAD_TIMES if c in df.columns]))
 
 
