@@ -21,7 +21,7 @@ BUCKETS = 2**16  # feature hashes
 WINDOW = 256  # words labelled in one chain
 CACHE = 400_000  # words whose features a task remembers
 MAX_TEXTS = 200  # of each language that a fit reads
-MAX_CHARS = 20_000  # of a text that a fit reads; longer ones are passed over in the fit only
+MAX_CHARS = 20_000  # that a fit reads of a text, from a place picked by hash where it is longer
 LEXICON = 500  # commonest words of each language
 
 
@@ -189,16 +189,16 @@ def fit_crf(texts: list[str], languages: list[str], rounds: int = 25, rate: floa
 def fit(docs: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel | None:
     """Learn from about ``max_texts`` texts of each ``lang``, picked by a hash of their ids, without the held-out fold.
 
-    None if no text has a language.
+    Of a very long text, a stretch of ``MAX_CHARS`` is read. None if no text has a language.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id"), 4, 2)
-                       & (F.length("text") <= MAX_CHARS))
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id"), 4, 2))
     counts = known.groupBy("lang").count().collect()
     if not counts:
         return None
     share = F.create_map(*(x for r in counts for x in (F.lit(r["lang"]), F.lit(min(1.0, max_texts / r["count"])))))
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - MAX_CHARS, F.lit(0)) + 1).cast("int")
     picked = (known.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
-              .select("text", "lang").orderBy(F.xxhash64("text")).limit(2 * max_texts * len(counts)).collect())
+              .select(F.substring("text", F.lit(1) + start, F.lit(MAX_CHARS)).alias("text"), "lang").orderBy(F.xxhash64("text")).limit(2 * max_texts * len(counts)).collect())
     return fit_crf([r["text"] for r in picked], [r["lang"] for r in picked])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.tables import running_totals, shuffle_partitions, stored
 
-SLOTS = 1000  # in a period; weights are rounded to this many parts
+SLOTS = 300_000  # in the periods of all sources together; a period's share of them is what weights are rounded to
 
 
 def period(shares: Mapping[str, int]) -> list[str]:
@@ -51,13 +51,14 @@ def shares_of(weights: Mapping[str, float], slots: int) -> dict[str, int]:
 def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[dict]:
     """Where each source's blocks go: for stretches of blocks, the first slot and the pattern.
 
+    With few sources, rounded weights stay within two blocks of the exact ones for 100,000 blocks.
     When a source has no block left, the others go on at their weights relative to each other.
     Sources without a positive weight follow at the end, equally mixed.
     """
     left, done, base, plan = {s: n for s, n in blocks.items() if n > 0}, dict.fromkeys(blocks, 0), 0, []
     while left:
         active = {s: weights[s] for s in left if weights.get(s, 0) > 0} or dict.fromkeys(left, 1.0)
-        shares = shares_of(active, SLOTS)
+        shares = shares_of(active, SLOTS // len(active))
         order = period(shares)
         whole = min(left[s] // n for s, n in shares.items())
         spare, cut = {s: left[s] - whole * n for s, n in shares.items()}, 0

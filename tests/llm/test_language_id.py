@@ -34,3 +34,11 @@ def test_held_out_texts_and_switches(spark, data_root):
     chance = language_id.WordLabeller(model).label([" ".join(first + second)])[0]
     said = [model.languages[i] for i in chance.argmax(axis=1)]
     assert said[:60].count("de") > 50 and said[60:].count("fr") > 50
+
+
+def test_a_language_found_only_in_long_texts_is_learned(spark):
+    # Made-up languages: one of short texts, one of texts far longer than a fit reads.
+    rows = [(i, "la lune ronde " * 20, "short") for i in range(40)] + [(i, "goth weald hrim " * 4000, "long") for i in range(40, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(docs, language_id.fit(docs)).collect()
+    assert {(r.doc_id >= 40, r.lang_pred) for r in found} == {(False, "short"), (True, "long")}
