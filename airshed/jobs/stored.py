@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.snapshots import built_layers, loaded_run
-from airshed.operators import reports
+from airshed.operators import reports, serving
 from airshed.plans.build import city_day_table, read_layer
 from airshed.plans.serve import StoredTables
+from airshed.sources.tables import read_table
 
 
 def dashboard_menu(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,22 @@ def stored_station_day_trend(spark: SparkSession, data_dir: str, state: str | No
     return tables.station_day_trend(*chosen)
 
 
+def station_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charts of the station page: AQI and every measure by hour, for the menu's first station on the newest date."""
+    return serving.station_series(stored_station_day_trend(spark, data_dir))
+
+
+def stored_latest_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's place, AQI and colour at the newest snapshot time, from the stored files of that date."""
+    return StoredTables(spark, built_layers(spark, data_dir, "stored_latest_station_map", "all")).latest_station_map()
+
+
+def stored_city_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AQI of each city-hour that was requested on the dashboard, from the stored files of the requested dates."""
+    tables = StoredTables(spark, built_layers(spark, data_dir, "stored_city_hours", "all"))
+    return tables.dashboard_request_city_hours(read_table(spark, data_dir, "dashboard_requests"))
+
+
 def city_day_trend(spark: SparkSession, data_dir: str, state: str | None = None, city: str | None = None,
                    day: dt.date | None = None) -> DataFrame:
     """One city's hours beside its daily AQI (default: the menu's first city, on the newest date)."""

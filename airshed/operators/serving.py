@@ -186,6 +186,20 @@ def station_views(trend: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def station_series(trend: DataFrame) -> DataFrame:
+    """A trend as the station page's charts take it: a row for each hour and ``series``, newest hour first.
+
+    A series is the AQI or a measure under its display name; the station's place comes as doubles.
+    """
+    display = {"aqi": "AQI", "pm25_avg": "PM2.5", "pm10_avg": "PM10", "so2_avg": "SO2", "no2_avg": "NO2",
+               "nh3_avg": "NH3", "co_avg": "CO", "o3_avg": "O3"}
+    values = F.array(*(F.struct(F.lit(i).alias("place"), F.lit(name).alias("series"), F.col(c).cast("double").alias("value"))
+                       for i, (c, name) in enumerate(display.items())))
+    return (trend.select("hour", "station", F.col("latitude").cast("double").alias("latitude"),
+                         F.col("longitude").cast("double").alias("longitude"), F.inline(values))
+            .orderBy(F.desc("hour"), "place", "latitude", "longitude", "value").drop("place"))
+
+
 def distinct_requests(requests: DataFrame, kind: str) -> DataFrame:
     """Logged requests of one kind, each request id once (repeated log rows collapse)."""
     return requests.where(F.col("kind") == F.lit(kind)).dropDuplicates(["request_id"])
