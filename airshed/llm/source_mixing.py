@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Mapping
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.tables import running_totals, shuffle_partitions, stored
 
-SLOTS = 300_000  # in the periods of all sources together; a period's share of them is what weights are rounded to
+SLOTS = 300_000  # in the periods of all sources together
+DENOMINATOR = 1_000_000  # weights that are fractions up to this one are taken as such
 
 
-def period(shares: Mapping[str, int]) -> list[str]:
+def period(shares: Mapping[str, int]) -> Iterator[str]:
     """One period of a Pfair schedule: source ``s`` gets ``shares[s]`` of the slots.
 
     A source's i-th block is released when its ideal share reaches i blocks and is due when that
@@ -25,21 +29,29 @@ def period(shares: Mapping[str, int]) -> list[str]:
     coming = [(0, s, 0) for s in shares]
     heapq.heapify(coming)
     ready: list[tuple[int, str, int]] = []
-    order = []
     for now in range(slots):
         while coming and coming[0][0] <= now:
             _, s, i = heapq.heappop(coming)
             heapq.heappush(ready, (-(-(i + 1) * slots // shares[s]), s, i))
         _, s, i = heapq.heappop(ready)
-        order.append(s)
+        yield s
         if i + 1 < shares[s]:
             heapq.heappush(coming, ((i + 1) * slots // shares[s], s, i + 1))
-    return order
 
 
 def shares_of(weights: Mapping[str, float], slots: int) -> dict[str, int]:
-    """``slots`` dealt out by weight in whole numbers, one at least for each source."""
+    """A period's slots for each source, in whole numbers.
+
+    Weights such as 1 : 1 : 1 or 0.7 : 0.2999 : 0.0001 are met exactly, by the shortest period
+    that does so. If that is longer than ``slots``, or a weight is no such fraction, ``slots`` are
+    dealt out by weight, one at least for each source.
+    """
     slots = max(slots, 10 * len(weights))
+    parts = {s: Fraction(w).limit_denominator(DENOMINATOR) for s, w in weights.items()}
+    if all(float(parts[s]) == w for s, w in weights.items()):
+        unit = Fraction(math.gcd(*(p.numerator for p in parts.values())), math.lcm(*(p.denominator for p in parts.values())))
+        if sum(parts.values()) / unit <= slots:
+            return {s: int(p / unit) for s, p in parts.items()}
     total = sum(weights.values())
     exact = {s: w / total * (slots - len(weights)) for s, w in weights.items()}
     shares = {s: 1 + int(x) for s, x in exact.items()}
@@ -51,28 +63,32 @@ def shares_of(weights: Mapping[str, float], slots: int) -> dict[str, int]:
 def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[dict]:
     """Where each source's blocks go: for stretches of blocks, the first slot and the pattern.
 
-    With few sources, rounded weights stay within two blocks of the exact ones for 100,000 blocks.
-    When a source has no block left, the others go on at their weights relative to each other.
+    Sources stay within a block of weights that a period meets exactly (see :func:`shares_of`), however
+    long the stream, and within two blocks of a few sources' rounded ones for 100,000 blocks. When a source has no block left, the others go on at their weights relative to each other.
     Sources without a positive weight follow at the end, equally mixed.
     """
     left, done, base, plan = {s: n for s, n in blocks.items() if n > 0}, dict.fromkeys(blocks, 0), 0, []
     while left:
         active = {s: weights[s] for s in left if weights.get(s, 0) > 0} or dict.fromkeys(left, 1.0)
         shares = shares_of(active, SLOTS // len(active))
-        order = period(shares)
         whole = min(left[s] // n for s, n in shares.items())
-        spare, cut = {s: left[s] - whole * n for s, n in shares.items()}, 0
-        while cut < len(order) and spare[order[cut]]:
-            spare[order[cut]] -= 1
-            cut += 1
+        spare, cut, at = {s: left[s] - whole * n for s, n in shares.items()}, None, defaultdict(list)
+        for slot, s in enumerate(period(shares)):
+            if cut is None and not spare[s]:
+                cut = slot  # the last period ends here, as a source has no block left
+                if not whole:
+                    break
+            if cut is None:
+                spare[s] -= 1
+            at[s].append(slot)
         for s, n in shares.items():
             used = left[s] - spare[s]
             if used:
                 plan.append({"source": s, "first": done[s], "until": done[s] + used, "base": base,
-                             "share": n, "slots": len(order), "at": [i for i, x in enumerate(order) if x == s]})
+                             "share": n, "slots": sum(shares.values()), "at": at[s]})
             done[s] += used
             left[s] = spare[s]
-        base += whole * len(order) + cut
+        base += whole * sum(shares.values()) + cut
         left = {s: n for s, n in left.items() if n}
     return plan
 
