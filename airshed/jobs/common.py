@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions import location_key
+from airshed.operators.joins import broadcast_if_small
 from airshed.operators.model import (
     aqi_fact_table, date_dimension, location_dimension, scored_readings, star_join,
 )
 from airshed.operators.rollups import city_daily_aqi, city_hour_means, city_hourly_aqi
-from airshed.operators.transform import imputed_readings, pollutant_pivot, state_normalization
+from airshed.operators.transform import (
+    imputed_readings, pollutant_pivot, state_normalization, transformed_readings,
+)
 from airshed.session import checkpointed, new_work_dir
 from airshed.sources.flat import flat_cleaned_readings, winning_exports
 from airshed.sources.tables import read_table
@@ -36,11 +40,12 @@ class FlatModel:
 
     @cached_property
     def winners(self) -> DataFrame:
-        return winning_exports(self.feed)
+        """The file kept for each snapshot time, stored once: all layers start from it."""
+        return checkpointed(winning_exports(self.feed))
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return flat_cleaned_readings(self.feed)
+        return flat_cleaned_readings(self.feed, self.winners)
 
     @cached_property
     def pivot(self) -> DataFrame:
@@ -54,19 +59,44 @@ class FlatModel:
     def wide(self) -> DataFrame:
         """The wide table, checkpointed to the shared folder.
 
-        The dimensions, the fact table and the scored rows all read it; the
-        checkpoint cuts the lineage so the export is cleaned and pivoted once,
-        not once per dimension.
+        The fact table and the scored rows read it; the checkpoint cuts the
+        lineage so the export is cleaned and pivoted once.
         """
         return checkpointed(state_normalization(self.imputed))
 
+    def wide_rows(self, chosen: Column, locations: DataFrame | None = None) -> DataFrame:
+        """The wide rows of some readings, chosen before they are pivoted.
+
+        ``chosen`` tests columns that a wide row shares with its readings, states as the export spells them;
+        ``locations`` (rows of the location dimension) keeps readings at their coordinates.
+        """
+        rows = self.cleaned.where(chosen)
+        if locations is not None:
+            keys = broadcast_if_small(locations.select("location_pk").distinct())
+            rows = rows.join(keys, location_key("latitude", "longitude") == keys["location_pk"], "left_semi")
+        return transformed_readings(rows)
+
     @cached_property
     def dates(self) -> DataFrame:
-        return date_dimension(self.wide)
+        """The date dimension, from the first rows of the files that were kept."""
+        return date_dimension(self.winners)
 
     @cached_property
     def locations(self) -> DataFrame:
-        return location_dimension(self.wide)
+        """The location dimension: every reading's place, whatever it measured. It is small, and stored once."""
+        return checkpointed(location_dimension(state_normalization(self.cleaned)))
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        """Each location at each snapshot time that has its coordinates, as in ``star`` but without measures."""
+        seen = self.cleaned.select(F.col("idx_record_ts").alias("measurement_time"),
+                                   location_key("latitude", "longitude").alias("location_pk")).distinct()
+        return seen.join(broadcast_if_small(self.locations), "location_pk")
+
+    @cached_property
+    def dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """Both dimensions read off the wide table, for jobs that build it anyway."""
+        return date_dimension(self.wide), location_dimension(self.wide)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -78,7 +108,7 @@ class FlatModel:
 
     @cached_property
     def star(self) -> DataFrame:
-        return star_join(self.fact, self.dates, self.locations)
+        return star_join(self.fact, *self.dimensions)
 
     @cached_property
     def means(self) -> DataFrame:

@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from airshed.functions import (
     aqi_score, prominent_pollutant, register_functions, row_maximum, sub_index_criteria,
 )
+from airshed.functions.calendar import ntz_literal
 from airshed.jobs.common import DEFAULT_COUNTRY, FlatModel, busiest_selection, stored_result
-from airshed.operators import model, quality, rollups, serving
+from airshed.operators import model, quality, rollups, serving, transform
 from airshed.schema import SCORE_MEASURES
+from airshed.sources import flat as sources
 
 _ROW_ID = ("idx_record_ts", "station", "latitude", "longitude")
 
 
 def flat_cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned long rows of the export: every row of the newest file per snapshot time."""
-    return FlatModel(spark, data_dir).cleaned
+    return sources.flat_cleaned_readings(FlatModel(spark, data_dir).feed)
 
 
 def pollutant_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location dimension: each six-column location keyed by a hash of its coordinates."""
-    return FlatModel(spark, data_dir).locations
+    return model.location_dimension(transform.state_normalization(FlatModel(spark, data_dir).cleaned))
 
 
 def aqi_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,13 +246,14 @@ def latest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map points of every location at the newest snapshot time, with colours."""
     m = FlatModel(spark, data_dir)
-    return serving.latest_station_map(m.fact, m.dates, m.locations)
+    newest = m.winners.agg(F.max("idx_record_ts")).first()[0]
+    fact = model.aqi_fact_table(m.wide_rows(F.col("idx_record_ts") == ntz_literal(newest) if newest else F.lit(False)))
+    return serving.latest_station_map(fact, m.dates, m.locations)
 
 
 def _station_day(m: FlatModel, state, city, station, day) -> tuple:
     if None in (state, city, station, day):
-        served = (m.star.select("state", "city", "station",
-                                F.to_date("measurement_time").alias("selected_date")))
+        served = m.visits.select("state", "city", "station", F.to_date("measurement_time").alias("selected_date"))
         pick = busiest_selection(m.requests, "station_day",
                                  ("state", "city", "station", "selected_date"), served) or {}
         state, city = pick.get("state", ""), pick.get("city", "")
@@ -263,8 +266,11 @@ def station_day_trend(spark: SparkSession, data_dir: str, state: str | None = No
                       day: dt.date | None = None) -> DataFrame:
     """Hourly series of one station and day (default: the busiest servable request)."""
     m = FlatModel(spark, data_dir)
-    return serving.station_day_trend(m.fact, m.dates, m.locations,
-                                     *_station_day(m, state, city, station, day))
+    state, city, station, day = _station_day(m, state, city, station, day)
+    named = m.locations.where((F.col("state") == F.lit(state)) & (F.col("city") == F.lit(city))
+                              & (F.col("station") == F.lit(station)))
+    fact = model.aqi_fact_table(m.wide_rows(F.to_date("idx_record_ts") == F.lit(day), named))
+    return serving.station_day_trend(fact, m.dates, m.locations, state, city, station, day)
 
 
 def station_headline(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
@@ -282,9 +288,10 @@ def station_history(spark: SparkSession, data_dir: str, country: str = DEFAULT_C
     """One station's wide rows with their hour of day, oldest first."""
     m = FlatModel(spark, data_dir)
     if state is None or station is None:
-        pick = busiest_selection(m.requests, "station_day", ("state", "station"), m.wide) or {}
+        pick = busiest_selection(m.requests, "station_day", ("state", "station"), m.locations) or {}
         state, station = pick.get("state", ""), pick.get("station", "")
-    return serving.station_history(m.wide, country, state, station)
+    rows = m.wide_rows((F.col("country") == F.lit(country)) & (F.col("station") == F.lit(station)))
+    return serving.station_history(rows, country, state, station)
 
 
 def city_hour_lookup(spark: SparkSession, data_dir: str, city: str | None = None,
@@ -292,10 +299,13 @@ def city_hour_lookup(spark: SparkSession, data_dir: str, city: str | None = None
     """One city at one hour from the city-hour table (default: the busiest servable request)."""
     m = FlatModel(spark, data_dir)
     if city is None or ts is None:
-        served = m.star.select("city", F.col("measurement_time").alias("selected_hour"))
+        served = m.visits.select("city", F.col("measurement_time").alias("selected_hour"))
         pick = busiest_selection(m.requests, "city_hour", ("city", "selected_hour"), served) or {}
         city, ts = pick.get("city", ""), pick.get("selected_hour", dt.datetime(1970, 1, 1))
-    return serving.city_hour_lookup(m.hourly, city, ts)
+    places = m.locations.where(F.col("city") == F.lit(city))
+    fact = model.aqi_fact_table(m.wide_rows(F.col("idx_record_ts") == ntz_literal(ts), places))
+    hourly = rollups.city_hourly_aqi(rollups.city_hour_means(model.star_join(fact, m.dates, places)))
+    return serving.city_hour_lookup(hourly, city, ts)
 
 
 def station_hour_lookup(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY,
@@ -304,19 +314,20 @@ def station_hour_lookup(spark: SparkSession, data_dir: str, country: str = DEFAU
     """One station at one snapshot time, scored (default: the busiest servable request)."""
     m = FlatModel(spark, data_dir)
     if None in (state, city, station, ts):
-        served = m.scored.where(F.col("country") == F.lit(country)).select(
-            "state", "city", "station", F.col("measurement_time").alias("selected_hour"))
+        served = transform.state_normalization(m.cleaned.where(F.col("country") == F.lit(country))).select(
+            "state", "city", "station", F.col("idx_record_ts").alias("selected_hour"))
         pick = busiest_selection(m.requests, "station_hour",
                                  ("state", "city", "station", "selected_hour"), served) or {}
         state, city = pick.get("state", ""), pick.get("city", "")
         station, ts = pick.get("station", ""), pick.get("selected_hour", dt.datetime(1970, 1, 1))
-    return serving.station_hour_lookup(m.scored, country, state, city, station, ts)
+    rows = m.wide_rows((F.col("idx_record_ts") == ntz_literal(ts)) & (F.col("station") == F.lit(station)))
+    return serving.station_hour_lookup(model.scored_readings(rows), country, state, city, station, ts)
 
 
 def dashboard_request_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend rows of every logged station-day request, served in one batch."""
     m = FlatModel(spark, data_dir)
-    return serving.dashboard_request_trends(m.requests, m.fact, m.dates, m.locations)
+    return serving.dashboard_request_trends(m.requests, m.fact, *m.dimensions)
 
 
 def dashboard_request_city_hours(spark: SparkSession, data_dir: str) -> DataFrame:

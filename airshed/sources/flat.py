@@ -30,13 +30,14 @@ def winning_exports(feed: DataFrame) -> DataFrame:
     )
 
 
-def flat_cleaned_readings(feed: DataFrame) -> DataFrame:
+def flat_cleaned_readings(feed: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """The cleaned long table from flat export rows: all rows of each winning file.
 
     The winners (one row per snapshot time) are counted and broadcast when
-    small, so the export rows themselves are never shuffled.
+    small, so the export rows themselves are never shuffled. Pass them as
+    ``winners`` where they are stored already.
     """
-    winners = broadcast_if_small(winning_exports(feed))
+    winners = broadcast_if_small(winning_exports(feed) if winners is None else winners)
     rows = feed.join(winners, "source_file", "inner")
     return rows.select(
         F.xxhash64(F.lit("export"), F.col("source_file")).alias("id"),

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from airshed.jobs import flat
 from airshed.jobs.common import FlatModel, busiest_selection
+from airshed.operators import serving
 from airshed.sources.tables import temp_table
+from tests.helpers import plan_text, rows_of
 
 
 def test_default_trend_is_the_busiest_served_request(spark, data_root):
@@ -23,6 +25,30 @@ def test_default_trend_is_the_busiest_served_request(spark, data_root):
     assert recent == sorted(recent, reverse=True)
 
 
+def test_chosen_rows_equal_those_of_the_whole_tables(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    m = FlatModel(spark, data_dir)
+    # A place whose coordinates several stations share: its trend holds all their rows.
+    shared = flat.location_key_collisions(spark, data_dir).where("station IS NOT NULL").orderBy("station").first()
+    at = m.star.where((F.col("station") == shared.station) & (F.col("city") == shared.city)).orderBy("measurement_time").first()
+    ts, day = at.measurement_time, at.measurement_time.date()
+    names = (at.state, at.city, at.station)
+    assert rows_of(flat.station_day_trend(spark, data_dir, *names, day)) == rows_of(
+        serving.station_day_trend(m.fact, *m.dimensions, *names, day))
+    assert rows_of(flat.city_hour_lookup(spark, data_dir, at.city, ts)) == rows_of(
+        serving.city_hour_lookup(m.hourly, at.city, ts))
+    assert rows_of(flat.station_hour_lookup(spark, data_dir, "India", *names, ts)) == rows_of(
+        serving.station_hour_lookup(m.scored, "India", *names, ts))
+    assert rows_of(flat.station_history(spark, data_dir, "India", at.state, at.station)) == rows_of(
+        serving.station_history(m.wide, "India", at.state, at.station))
+    assert rows_of(flat.latest_station_map(spark, data_dir)) == rows_of(serving.latest_station_map(m.fact, *m.dimensions))
+
+
+def test_chosen_station_reaches_the_scan(spark, data_root):
+    plan = plan_text(flat.station_history(spark, f"{data_root}/sf0.01", "India", "Delhi", "some station"))
+    assert "EqualTo(station,some station)" in plan
+
+
 def test_busiest_selection_counts_each_request_once(spark):
     rows = [(1, "station_day", "S", "A"), (1, "station_day", "S", "A"), (1, "station_day", "S", "A"),
             (2, "station_day", "S", "B"), (3, "station_day", "S", "B"), (4, "city_hour", "S", "A")]
