@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.jobs.snapshots import built_layers, loaded_run
-from airshed.operators import reports, serving
+from airshed.operators import accuracy, nearby, outlook, reports, serving
+from airshed.operators.transform import pollutant_pivot
 from airshed.plans.build import city_day_table, read_layer
 from airshed.plans.serve import StoredTables
+from airshed.session import checkpointed
 from airshed.sources.tables import read_table
 
 
@@ -75,3 +78,22 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays, missing hours and corrections of each day's snapshots."""
     return reports.reporting_latency(loaded_run(spark, data_dir, "reporting_latency").raw())
+
+
+def reading_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's accuracy by day. Every reading is stored with the rules it breaks, the bad ones in a folder of their own."""
+    run = loaded_run(spark, data_dir, "reading_accuracy")
+    checked = accuracy.checked_readings(run.documents()).withColumn("accurate", F.size("broken") == 0)
+    checked.write.partitionBy("accurate").parquet(run.layers.checked_readings)
+    return accuracy.station_accuracy(spark.read.schema(checked.schema).parquet(run.layers.checked_readings))
+
+
+def city_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AQI expected in each city for the next six hours, at every hour on record, beside what came."""
+    return outlook.city_aqi_forecast(read_layer(spark, built_layers(spark, data_dir, "city_aqi_forecast", "all"), "city_hour"))
+
+
+def nearby_station_estimates(spark: SparkSession, data_dir: str, radius_km: float = nearby.RADIUS_KM) -> DataFrame:
+    """Every station value beside its estimate from the stations within ``radius_km`` at the same hour."""
+    layers = built_layers(spark, data_dir, "nearby_station_estimates", "cleaned")
+    return nearby.nearby_station_estimates(checkpointed(pollutant_pivot(read_layer(spark, layers, "cleaned"))), radius_km)

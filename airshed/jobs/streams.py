@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.operators import outlook
 from airshed.plans.build import read_layer, refresh_layers
 from airshed.plans.incremental import even_upload_bounds, upload_batches
 from airshed.plans.layers import Layers
@@ -42,3 +43,12 @@ def stream_city_hourly(spark: SparkSession, data_dir: str, n_batches: int = 3) -
     if current_version(spark, layers) is None:  # no landed file was valid
         refresh_layers(spark, layers)
     return read_layer(spark, layers, "city_hour")
+
+
+def stream_pollution_alerts(spark: SparkSession, data_dir: str, threshold: float = outlook.ALERT_ABOVE,
+                            n_batches: int = 3) -> DataFrame:
+    """Alerts for each city's polluted spells, from the city-hour table that the file stream keeps current.
+
+    Alerts follow that table, so a file that corrects an hour also corrects or withdraws the alerts raised from it.
+    """
+    return outlook.pollution_alerts(stream_city_hourly(spark, data_dir, n_batches), threshold)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import reading_value
-from airshed.schema import LABEL_TO_MEASURE, MISSING_MARKER, WIDE_KEYS, WIDE_MEASURES
+from airshed.schema import LABEL_TO_MEASURE, MISSING_MARKER, STATION, WIDE_KEYS, WIDE_MEASURES
 
 
 def pollutant_pivot(readings: DataFrame, labels: Mapping[str, str] = LABEL_TO_MEASURE,
@@ -51,3 +51,9 @@ def state_normalization(df: DataFrame) -> DataFrame:
 def transformed_readings(readings: DataFrame, fill: int = 0) -> DataFrame:
     """The wide station-hour table: pivot, impute and round, normalise the state."""
     return state_normalization(imputed_readings(pollutant_pivot(readings), fill))
+
+
+def station_identity() -> list[Column]:
+    """The names that tell stations apart: ``_`` in the state reads as a space, and spaces at either end don't count."""
+    state = F.replace(F.col("state"), F.lit("_"), F.lit(" "))
+    return [F.trim(state if name == "state" else F.col(name)).alias(name) for name in STATION]

@@ -49,6 +49,11 @@ class Layers:
     def quarantine(self) -> str:
         return f"{self.root}/stage/raw_aqi_rejects"
 
+    @property
+    def checked_readings(self) -> str:
+        """Every reading with the rules it breaks, in the folders ``accurate=true`` and ``accurate=false``."""
+        return f"{self.root}/stage/checked_readings"
+
     def path(self, table: str) -> str:
         """The folder of a derived table, with a folder for each build in it."""
         return f"{self.root}/{DERIVED[table]}"
