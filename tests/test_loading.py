@@ -6,11 +6,13 @@ import json
 import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from airshed.plans.incremental import land_and_load
 from airshed.plans.layers import Layers
+from airshed.sources import landing
 from airshed.sources.landing import snapshot_file_inventory, snapshot_landing
 from airshed.sources.raw import InvalidSnapshotError, raw_snapshot_load
 from airshed.sources.scan import read_landed_text, snapshot_json_scan, with_lineage
@@ -67,6 +69,38 @@ def test_landing_is_idempotent_and_lossless(spark, snaps, scratch_dir):
     assert dt.datetime(2024, 3, 1, 6, 1, 0, 123000) in stamps
 
 
+def test_tasks_hold_few_large_documents(spark, scratch_dir, monkeypatch):
+    # Made-up documents of a megabyte each, all in one partition.
+    large = doc()[:-1] + ', "note": "' + "x" * 1_000_000 + '"}'
+    rows = [(i, dt.datetime(2024, 3, 1, 5, i, 7, tzinfo=UTC), dt.datetime(2024, 3, 1, 6, i, tzinfo=UTC)) for i in range(40)]
+    snaps = (spark.createDataFrame(rows, "run_id long, fetched_at timestamp, uploaded_at timestamp").coalesce(1)
+             .withColumn("body", F.lit(large)))
+    writer = landing._write_documents
+
+    def counted(root):
+        write = writer(root)
+
+        def run(batches):
+            for batch in batches:
+                os.makedirs(f"{scratch_dir}/held", exist_ok=True)
+                name = os.path.basename(str(batch["file_name"][0]))
+                open(f"{scratch_dir}/held/{name}-{len(batch)}", "w").close()
+                yield from write(iter([batch]))
+
+        return run
+
+    monkeypatch.setattr(landing, "_write_documents", counted)
+    before = dict(spark.conf.getAll)
+    layers = Layers(scratch_dir)
+    land_and_load(spark, layers, snaps)
+    assert dict(spark.conf.getAll).items() >= before.items()
+    held = [int(name.rsplit("-", 1)[1]) for name in os.listdir(f"{scratch_dir}/held")]
+    assert sum(held) == 40 and max(held) < 16
+    files = [os.path.join(d, f) for d, _, fs in os.walk(layers.raw) for f in fs if f.endswith(".parquet")]
+    groups = [m.row_group(i).num_rows for f in files for m in [pq.ParquetFile(f).metadata] for i in range(m.num_row_groups)]
+    assert sum(groups) == 40 and max(groups) <= 16
+
+
 def test_scan_parses_whole_documents(spark, snaps, scratch_dir):
     root = f"{scratch_dir}/landing"
     snapshot_landing(spark, snaps, root)
