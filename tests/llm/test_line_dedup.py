@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from airshed.llm.line_dedup import alike, drop_repeated_lines, edit_distance, edits_by_word
+from airshed.llm import line_dedup
+from airshed.llm.line_dedup import alike, drop_repeated_lines, edit_distance, edits_by_word, may_be_alike
 
 
 def test_one_occurrence_stays(spark):
@@ -56,6 +57,25 @@ def test_variants_of_one_line_are_one_group_over_many_tasks(spark):
     assert [r.doc_id for r in found if r.text] == [0]
 
 
+@pytest.mark.parametrize("cell", [16_384, 50])
+def test_near_lines_meet_among_many_that_share_their_phrases(spark, monkeypatch, cell):
+    # Made-up lines that all hold one phrase twice, so that they meet only in blocks of unrelated lines.
+    monkeypatch.setattr(line_dedup, "CELL", cell)
+    monkeypatch.setattr(line_dedup, "BLOCKS", 1)
+    rng = random.Random(5)
+    lines = [f"a a a a a {' '.join(''.join(rng.choices('abcdefghijklmnop', k=9)) for _ in range(12))}" for _ in range(300)]
+    rows = list(enumerate(lines + [f"{line[:-4]}wxyz" for line in lines]))
+    kinds = [(i, *line_dedup.line_sketches([t], 5)[2:5]) for i, t in rows]
+    kinds = [(i, *(int(c.view("int64")[0]) for c in codes), [7]) for i, *codes in kinds]
+    frame = spark.createDataFrame(kinds, "line int, hash long, simhash long, pairs long, blocks array<long>").repartition(8)
+    near, crowded = line_dedup.candidates(frame, 18, 22)
+    none = spark.createDataFrame([], "hash long, component long")
+    found = {(r.a, r.b) for r in line_dedup.other_candidates(frame, crowded, none, 18, 22).collect()}
+    every = {tuple(sorted((x[1], y[1]))) for i, x in enumerate(kinds) for y in kinds[:i]
+             if ((x[2] ^ y[2]) % 2**64).bit_count() <= 18 and ((x[3] ^ y[3]) % 2**64).bit_count() <= 22}
+    assert found == every and len(every) > 2 * near.count()
+
+
 def test_lines_of_other_figures_stay(spark):
     # Made-up rows of a table; only the last one repeats another.
     rows = ["12 34 56 78 90", "98 76 54 31 21", "| 40 | 17 | 83 | 65 | 29 |", "12 34 56 78 91"]
@@ -78,4 +98,5 @@ def test_edit_distance_equals_the_whole_table():
     for _ in range(400):
         a, b = ("".join(rng.choices("abc ", k=rng.randrange(12))) for _ in range(2))
         assert edit_distance(a, b) == plain_distance(a, b) <= edits_by_word(a, b)
+        assert may_be_alike(a, b, edit_distance(a, b))
     assert edits_by_word("one two three", "one three") == edits_by_word("one three", "one two three") == 4
