@@ -16,13 +16,13 @@ from airshed.plans.layers import Layers
 from airshed.plans.versions import current_version
 from airshed.session import new_work_dir
 from airshed.sources import landing, raw
-from airshed.sources.tables import read_table
+from airshed.sources.tables import read_documents
 from airshed.streaming.ingest import run_available
 
 
 def _stream_batches(spark: SparkSession, data_dir: str, name: str, refresh: bool,
                     n_batches: int) -> Layers:
-    snaps = read_table(spark, data_dir, "snapshot_files")
+    snaps = read_documents(spark, data_dir, "snapshot_files")
     layers = Layers(new_work_dir(spark, name))
     checkpoint = f"{layers.root}/_stream_checkpoint"
     for batch in upload_batches(snaps, even_upload_bounds(snaps, n_batches)):

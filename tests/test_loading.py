@@ -16,6 +16,7 @@ from airshed.sources import landing
 from airshed.sources.landing import snapshot_file_inventory, snapshot_landing
 from airshed.sources.raw import InvalidSnapshotError, raw_snapshot_load
 from airshed.sources.scan import read_landed_text, snapshot_json_scan, with_lineage
+from airshed.sources.tables import read_documents
 from airshed.operators.transform import state_normalization
 
 UTC = dt.timezone.utc
@@ -101,6 +102,17 @@ def test_tasks_hold_few_large_documents(spark, scratch_dir, monkeypatch):
     assert sum(groups) == 40 and max(groups) <= 16
 
 
+def test_delivered_documents_are_read_by_few_tasks(spark, scratch_dir):
+    # Made-up documents, delivered in files of one row group each.
+    made = spark.range(320).select("id", F.concat(F.lit("made up "), "id").alias("body"))
+    made.repartition(16).write.parquet(f"{scratch_dir}/texts.parquet")
+    copy = read_documents(spark, scratch_dir, "texts")
+    groups = [[m.row_group(i).num_rows for i in range(m.num_row_groups)] for m in (pq.read_metadata(f[7:]) for f in copy.inputFiles())]
+    assert len(groups) <= max(1, spark.sparkContext.defaultParallelism // 4)
+    assert max(map(max, groups)) <= 16
+    assert sorted(map(tuple, copy.collect())) == sorted(map(tuple, made.collect()))
+
+
 def test_scan_parses_whole_documents(spark, snaps, scratch_dir):
     root = f"{scratch_dir}/landing"
     snapshot_landing(spark, snaps, root)
