@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.llm import line_dedup
 from airshed.llm.line_dedup import alike, drop_repeated_lines, edit_distance, edits_by_word, may_be_alike
@@ -76,6 +77,25 @@ def test_near_lines_meet_among_many_that_share_their_phrases(spark, monkeypatch,
     assert found == every and len(every) > 2 * near.count()
 
 
+@pytest.mark.parametrize("cell,chars", [(16_384, 64_000_000), (16_384, 5_000), (50, 64_000_000)])
+def test_only_alike_lines_leave_a_large_block(spark, monkeypatch, cell, chars):
+    # Made-up lines that all meet in one block; each has one that is alike.
+    monkeypatch.setattr(line_dedup, "CELL", cell)
+    monkeypatch.setattr(line_dedup, "CELL_CHARS", chars)
+    monkeypatch.setattr(line_dedup, "BLOCKS", 1)
+    rng = random.Random(6)
+    lines = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(rng.randrange(8, 14))) for _ in range(80)]
+    rows = list(enumerate(lines + [f"{line[4:]}wxyz" for line in lines]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    kinds = line_dedup.sketched_lines(docs, 5).select("hash", F.struct("doc_id", "text_hash", "line").alias("first"), "simhash", "pairs",
+                                                      F.array(F.lit(7).cast("long")).alias("blocks"))
+    crowded = spark.createDataFrame([(7,)], "block long")
+    none = spark.createDataFrame([], "hash long, component long")
+    text = {r.hash: dict(rows)[r.first.doc_id] for r in kinds.collect()}
+    found = line_dedup.other_candidates(kinds, crowded, none, 64, 64, docs, 0.8).collect()
+    assert {(r.a, r.b) for r in found} == {(a, b) for a in text for b in text if a < b and alike(text[a], text[b], 0.8)} and len(found) >= 70
+
+
 def test_lines_of_other_figures_stay(spark):
     # Made-up rows of a table; only the last one repeats another.
     rows = ["12 34 56 78 90", "98 76 54 31 21", "| 40 | 17 | 83 | 65 | 29 |", "12 34 56 78 91"]
@@ -99,4 +119,5 @@ def test_edit_distance_equals_the_whole_table():
         a, b = ("".join(rng.choices("abc ", k=rng.randrange(12))) for _ in range(2))
         assert edit_distance(a, b) == plain_distance(a, b) <= edits_by_word(a, b)
         assert may_be_alike(a, b, edit_distance(a, b))
+        assert all((edit_distance(a, b, most) <= most) == (plain_distance(a, b) <= most) for most in range(12))
     assert edits_by_word("one two three", "one three") == edits_by_word("one three", "one two three") == 4
