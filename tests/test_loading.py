@@ -4,8 +4,11 @@ import datetime as dt
 import gzip
 import json
 import os
+import subprocess
+import sys
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -153,3 +156,24 @@ def test_state_normalization_is_idempotent(spark):
     assert [r.state for r in once.collect()] == ["Tamil Nadu", "A B C", None, " Delhi"]
     assert once.collect() == twice.collect()
     assert once.where(F.col("state").contains("_")).count() == 0
+
+
+SMALL_HEAP_COPY = """
+import sys
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from airshed.sources.tables import read_documents
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", f"{sys.argv[1]}/checkpoints").getOrCreate())
+copy = read_documents(spark, sys.argv[1], "texts")
+print("copied", *copy.agg(F.count("*"), F.countDistinct("id"), F.sum(F.length("body"))).first())
+"""
+
+
+def test_a_row_group_is_copied_with_a_heap_that_cannot_hold_it_twice(scratch_dir):
+    texts = [f"{i:03}" + "made-up text " * 100_000 for i in range(230)]
+    pq.write_table(pa.table({"id": range(230), "body": texts}), f"{scratch_dir}/texts.parquet", compression="zstd")
+    done = subprocess.run([sys.executable, "-c", SMALL_HEAP_COPY, scratch_dir], capture_output=True, text=True, timeout=300,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path),
+                                            "PYSPARK_SUBMIT_ARGS": "--driver-memory 600m pyspark-shell"})
+    assert f"copied 230 230 {sum(map(len, texts))}" in done.stdout, done.stderr[-2000:]
