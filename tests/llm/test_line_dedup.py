@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,39 @@ def test_only_alike_lines_leave_a_large_block(spark, monkeypatch, cell, chars):
     assert {(r.a, r.b) for r in found} == {(a, b) for a in text for b in text if a < b and alike(text[a], text[b], 0.8)} and len(found) >= 70
 
 
+def test_a_group_of_copies_gives_no_more_links_than_lines(spark, monkeypatch):
+    # Made-up lines in one block: 60 copies of one line, each with another end, among 60 unlike ones.
+    monkeypatch.setattr(line_dedup, "BLOCKS", 1)
+    rng = random.Random(8)
+    line, *others = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(12)) for _ in range(61))
+    docs = spark.createDataFrame(list(enumerate([f"{line} {chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)] + others)), "doc_id long, text string")
+    kinds = line_dedup.sketched_lines(docs, 5).select("hash", F.struct("doc_id", "text_hash", "line").alias("first"), "simhash", "pairs",
+                         F.array(F.lit(7).cast("long")).alias("blocks"))
+    ids = {r.hash: r.first.doc_id for r in kinds.collect()}
+    found = line_dedup.other_candidates(kinds, spark.createDataFrame([(7,)], "block long"),
+                                        spark.createDataFrame([], "hash long, component long"), 64, 64, docs, 0.8).collect()
+    pairs = {(ids[r.a], ids[r.b]) for r in found}
+    reached = {0}
+    for _ in ids:
+        reached |= {i for pair in pairs if reached & set(pair) for i in pair}
+    assert reached == set(range(60)) and all(max(pair) < 60 for pair in pairs)
+    assert len(pairs) <= 2 * 60
+
+
+def test_many_edit_distances_at_once_equal_single_ones():
+    rng = random.Random(9)
+    texts = []
+    for size in (5, 63, 64, 65, 130, 300):  # made-up texts, every other one an edited copy
+        for edits in range(60):
+            text = rng.choices("abcdef ", k=size)
+            texts += ["".join(text), "".join(rng.choice(["", "a", "bc"]) if rng.random() < edits / 120 else c for c in text)]
+    x = np.arange(0, len(texts), 2)
+    most = np.array([0.2 * max(len(texts[i]), len(texts[i + 1])) for i in x])
+    far = line_dedup.far_apart(texts, x, x + 1, most)
+    assert far.tolist() == [edit_distance(texts[i], texts[i + 1]) > m for i, m in zip(x, most)]
+    assert 0 < far.sum() < len(x)
+
+
 def test_lines_of_other_figures_stay(spark):
     # Made-up rows of a table; only the last one repeats another.
     rows = ["12 34 56 78 90", "98 76 54 31 21", "| 40 | 17 | 83 | 65 | 29 |", "12 34 56 78 91"]
