@@ -116,6 +116,18 @@ def test_a_group_of_copies_gives_no_more_links_than_lines(spark, monkeypatch):
     assert len(pairs) <= 2 * 60
 
 
+def test_documents_are_searched_for_the_texts_of_lines_once(spark, monkeypatch):
+    # Made-up lines: copies of one with other ends, which fill their blocks, and unlike ones.
+    searched, contents = [], line_dedup._contents
+    monkeypatch.setattr(line_dedup, "_contents", lambda docs, *rest: searched.append(docs) or contents(docs, *rest))
+    rng = random.Random(10)
+    line, *others = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(12)) for _ in range(11))
+    docs = spark.createDataFrame(list(enumerate([f"{line} {chr(97 + i)}" for i in range(10)] + others)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert found == {0: f"{line} a", **dict.fromkeys(range(1, 10), ""), **dict(enumerate(others, 10))}
+    assert len(searched) == 1
+
+
 def test_many_edit_distances_at_once_equal_single_ones():
     rng = random.Random(9)
     texts = []
